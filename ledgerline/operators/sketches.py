@@ -1,0 +1,55 @@
+"""One-pass estimates for histories too large for exact answers.
+
+Heavy hitters use mergeable Misra-Gries summaries: each task sums units per product for its
+own rows and keeps only its ``capacity`` largest counters, after subtracting the
+(capacity+1)-th largest from all of them.  Each task's undercount is at most its units /
+(capacity + 1), so after the per-product sum of all task summaries (one small shuffle) every
+estimate is within U / (capacity + 1) of the exact units, U being the total.  Only
+``capacity`` rows per task cross the shuffle, whatever the number of distinct products.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+SUMMARY_SCHEMA = StructType([StructField("product_id", StringType()), StructField("units", LongType())])
+
+
+def _prune(counts: pd.Series, capacity: int) -> pd.Series:
+    """Misra-Gries reduction of exact counters to at most capacity entries."""
+    if len(counts) <= capacity:
+        return counts
+    ordered = counts.sort_values(ascending=False, kind="mergesort")
+    cut = ordered.iloc[capacity]
+    kept = ordered.iloc[:capacity] - cut
+    return kept[kept > 0]
+
+
+def _summaries(capacity: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = pd.Series(dtype="int64")
+        for b in batches:
+            part = b.groupby("product_id", dropna=False, sort=False)["quantity"].sum().astype("int64")
+            acc = part if acc.empty else acc.add(part, fill_value=0).astype("int64")
+            if len(acc) > 4 * capacity:
+                acc = _prune(acc, capacity)
+        acc = _prune(acc, capacity)
+        yield pd.DataFrame({"product_id": acc.index.astype(object), "units": acc.values.astype("int64")})
+
+    return summarize
+
+
+def approx_top_products(staged: DataFrame, k: int = 20, epsilon: float = 0.001) -> DataFrame:
+    """Up to k products with the largest estimated units, each estimate within epsilon x total units."""
+    capacity = max(k, math.ceil(1.0 / epsilon))
+    summaries = staged.select("product_id", F.col("quantity").cast("long").alias("quantity")).mapInPandas(
+        _summaries(capacity), SUMMARY_SCHEMA
+    )
+    merged = summaries.groupBy("product_id").agg(F.sum("units").cast("bigint").alias("total_sales"))
+    return merged.orderBy(F.col("total_sales").desc(), F.col("product_id").asc()).limit(k)
