@@ -62,11 +62,17 @@ def batch_from_sale_rows(sale_rows: DataFrame) -> DataFrame:
     return landed_batch(sale_rows, source_col="file_name", line_col="line_no")
 
 
-def landed_batch(raw: DataFrame, source_col: str = "_source_file", line_col: str | None = None) -> DataFrame:
+def landed_batch(
+    raw: DataFrame,
+    source_col: str = "_source_file",
+    line_col: str | None = None,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
     """Select the sale fields of a raw batch with a source_file column; absent optional fields are null.
 
     line_col, when given, orders the lines of a file; it only decides which copy of a repeat
-    speaks for the group and is never part of any key.
+    speaks for the group and is never part of any key.  carry names further columns kept as
+    they are (such as the time a file landed, which a stream keys its watermark on).
     """
     require_columns(raw)
     cols = [F.col(source_col).alias("source_file")]
@@ -74,6 +80,7 @@ def landed_batch(raw: DataFrame, source_col: str = "_source_file", line_col: str
         cols.append(F.col(c).cast("string").alias(c) if c in raw.columns else F.lit(None).cast("string").alias(c))
     if line_col is not None:
         cols.append(F.col(line_col).alias(LINE_COL))
+    cols += [F.col(c) for c in carry]
     return raw.select(*cols)
 
 
@@ -99,9 +106,10 @@ def reject_reasons_expr(ts: Column, product: Column, channel: Column, qty: Colum
 def parse_fields(batch: DataFrame, with_reasons: bool = False) -> DataFrame:
     """Typed fields: timestamp as timestamp_ntz, quantity and price as double, keys as typed.
 
-    A missing token becomes null in every field.  Keys are never trimmed or re-cased.
+    A missing token becomes null in every field.  Keys are never trimmed or re-cased.  Columns
+    other than source_file and the sale fields are carried through unchanged.
     """
-    extra = [c for c in (LINE_COL,) if c in batch.columns]
+    extra = [c for c in batch.columns if c not in ("source_file", *SALE_FIELDS)]
     cols = [
         F.col("source_file"),
         parse_timestamp("timestamp").alias("timestamp"),

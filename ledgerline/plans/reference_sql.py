@@ -60,10 +60,10 @@ def _cents(x: str) -> str:
     return f"round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 18)), 2)"
 
 
-_PARSED_COLS = "source_file, \"timestamp\", product_id, channel, quantity, price_per_unit, store_id, note"
+PARSED_COLS_SQL = "source_file, \"timestamp\", product_id, channel, quantity, price_per_unit, store_id, note"
 
 # Landed rows parsed; then one row per repeat group with its copies and first line; then flagged.
-_CLEANING_CTES = f"""
+CLEANING_CTES = f"""
 parsed AS (
   SELECT file_name AS source_file, line_no,
          {_ts('"timestamp"')} AS "timestamp",
@@ -78,7 +78,7 @@ parsed AS (
   FROM sale_rows
 ),
 deduped AS (
-  SELECT {_PARSED_COLS}, count(*) AS copies, min(line_no) AS first_line,
+  SELECT {PARSED_COLS_SQL}, count(*) AS copies, min(line_no) AS first_line,
          arg_min(raw_ts, line_no) AS raw_ts, arg_min(raw_product, line_no) AS raw_product,
          arg_min(raw_channel, line_no) AS raw_channel, arg_min(raw_qty, line_no) AS raw_qty,
          arg_min(raw_price, line_no) AS raw_price
@@ -100,7 +100,7 @@ fenced AS (
   FROM flagged f CROSS JOIN fence
 ),
 clean AS (
-  SELECT {_PARSED_COLS}, quantity * price_per_unit AS total_revenue, CAST("timestamp" AS DATE) AS "date"
+  SELECT {PARSED_COLS_SQL}, quantity * price_per_unit AS total_revenue, CAST("timestamp" AS DATE) AS "date"
   FROM fenced WHERE NOT invalid AND (upper IS NULL OR quantity <= upper)
 )"""
 
@@ -108,16 +108,16 @@ _DAY_CTE = "day AS (SELECT max(\"date\") AS d FROM staged_history)"
 
 _UNITS = "CAST(sum(quantity) AS BIGINT) AS total_sales, CAST(sum(total_revenue) AS DECIMAL(18, 2)) AS total_revenue"
 
-CLEAN_SALES_SQL = f"WITH {_CLEANING_CTES} SELECT * FROM clean"
+CLEAN_SALES_SQL = f"WITH {CLEANING_CTES} SELECT * FROM clean"
 
-QUARANTINE_REJECTS_SQL = f"WITH {_CLEANING_CTES} SELECT {_PARSED_COLS} FROM flagged WHERE invalid"
+QUARANTINE_REJECTS_SQL = f"WITH {CLEANING_CTES} SELECT {PARSED_COLS_SQL} FROM flagged WHERE invalid"
 
-OUTLIER_ROWS_SQL = f"WITH {_CLEANING_CTES} SELECT {_PARSED_COLS} FROM fenced WHERE NOT invalid AND quantity > upper"
+OUTLIER_ROWS_SQL = f"WITH {CLEANING_CTES} SELECT {PARSED_COLS_SQL} FROM fenced WHERE NOT invalid AND quantity > upper"
 
-QUANTITY_FENCE_STATS_SQL = f"""WITH {_CLEANING_CTES}
+QUANTITY_FENCE_STATS_SQL = f"""WITH {CLEANING_CTES}
 SELECT n, q1, q3, q3 - q1 AS iqr, q3 + 1.5 * (q3 - q1) AS upper FROM fence"""
 
-RUN_COUNTS_SQL = f"""WITH {_CLEANING_CTES}
+RUN_COUNTS_SQL = f"""WITH {CLEANING_CTES}
 SELECT count(DISTINCT source_file) AS files,
        CAST(sum(copies) AS BIGINT) AS input_rows,
        CAST(sum(copies) - count(*) AS BIGINT) AS duplicate_rows,
@@ -127,7 +127,7 @@ SELECT count(DISTINCT source_file) AS files,
        max(upper) AS fence
 FROM fenced"""
 
-RUN_COUNTS_BY_CHANNEL_SQL = f"""WITH {_CLEANING_CTES}
+RUN_COUNTS_BY_CHANNEL_SQL = f"""WITH {CLEANING_CTES}
 SELECT channel,
        CAST(sum(copies) AS BIGINT) AS input_rows,
        CAST(sum(copies) - count(*) AS BIGINT) AS duplicate_rows,
@@ -141,14 +141,14 @@ SELECT file_name, line_no, {_ts('"timestamp"')} AS ts, {_dec('quantity')} AS qua
        {_dec('price_per_unit')} AS price_per_unit
 FROM sale_rows"""
 
-DEDUP_SALES_ROWS_SQL = f"""WITH {_CLEANING_CTES}
+DEDUP_SALES_ROWS_SQL = f"""WITH {CLEANING_CTES}
 SELECT source_file AS file_name, "timestamp" AS ts, product_id, channel, quantity, price_per_unit, store_id, note
 FROM deduped"""
 
-DUPLICATE_GROUPS_SQL = f"""WITH {_CLEANING_CTES}
+DUPLICATE_GROUPS_SQL = f"""WITH {CLEANING_CTES}
 SELECT source_file AS file_name, first_line, copies FROM deduped WHERE copies > 1"""
 
-CROSS_FILE_REPEATS_SQL = f"""WITH {_CLEANING_CTES},
+CROSS_FILE_REPEATS_SQL = f"""WITH {CLEANING_CTES},
 pairs AS (SELECT DISTINCT product_id, channel, "timestamp", quantity, price_per_unit, source_file FROM deduped)
 SELECT product_id, channel, "timestamp" AS ts, quantity, price_per_unit, count(*) AS files,
        list_sort(list(source_file)) AS file_names
@@ -166,14 +166,14 @@ _REASONS = f"""list_filter([
     CASE WHEN NOT {_missing('raw_price')} AND price_per_unit IS NULL THEN 'price_unparsed' END,
     CASE WHEN price_per_unit < 0 THEN 'price_negative' END], lambda x: x IS NOT NULL)"""
 
-REJECT_REASONS_SQL = f"""WITH {_CLEANING_CTES}
-SELECT {_PARSED_COLS}, {_REASONS} AS reasons FROM flagged WHERE invalid"""
+REJECT_REASONS_SQL = f"""WITH {CLEANING_CTES}
+SELECT {PARSED_COLS_SQL}, {_REASONS} AS reasons FROM flagged WHERE invalid"""
 
-REJECT_REASON_COUNTS_SQL = f"""WITH {_CLEANING_CTES},
+REJECT_REASON_COUNTS_SQL = f"""WITH {CLEANING_CTES},
 r AS (SELECT source_file, unnest({_REASONS}) AS reason FROM flagged WHERE invalid)
 SELECT source_file AS file_name, reason, count(*) AS rows FROM r GROUP BY ALL"""
 
-INVALID_SHARE_BY_FILE_SQL = f"""WITH {_CLEANING_CTES}
+INVALID_SHARE_BY_FILE_SQL = f"""WITH {CLEANING_CTES}
 SELECT source_file AS file_name, count(*) AS rows, count(*) FILTER (WHERE invalid) AS rejected,
        CAST(count(*) FILTER (WHERE invalid) AS DOUBLE) / count(*) AS share
 FROM flagged GROUP BY source_file"""
@@ -181,7 +181,7 @@ FROM flagged GROUP BY source_file"""
 TIMESTAMP_FORMAT_COUNTS_SQL = f"""
 SELECT file_name, {_ts_format('"timestamp"')} AS format, count(*) AS rows FROM sale_rows GROUP BY ALL"""
 
-CHANNEL_QUANTITY_FENCES_SQL = f"""WITH {_CLEANING_CTES},
+CHANNEL_QUANTITY_FENCES_SQL = f"""WITH {CLEANING_CTES},
 s AS (SELECT channel, count(quantity) AS n, quantile_cont(quantity, 0.25) AS q1, quantile_cont(quantity, 0.75) AS q3
       FROM flagged WHERE NOT invalid GROUP BY channel)
 SELECT s.channel, s.n, s.q1, s.q3, s.q3 - s.q1 AS iqr, s.q3 + 1.5 * (s.q3 - s.q1) AS upper,
@@ -189,7 +189,7 @@ SELECT s.channel, s.n, s.q1, s.q3, s.q3 - s.q1 AS iqr, s.q3 + 1.5 * (s.q3 - s.q1
           AND f.quantity > s.q3 + 1.5 * (s.q3 - s.q1)) AS dropped
 FROM s"""
 
-KEY_VARIANTS_SQL = f"""WITH {_CLEANING_CTES},
+KEY_VARIANTS_SQL = f"""WITH {CLEANING_CTES},
 v AS (SELECT 'channel' AS "column", channel AS value FROM clean
       UNION ALL SELECT 'product_id', product_id FROM clean),
 c AS (SELECT "column", value, count(*) AS rows,
@@ -198,18 +198,18 @@ c AS (SELECT "column", value, count(*) AS rows,
 s AS (SELECT "column", normal FROM c GROUP BY ALL HAVING count(*) >= 2)
 SELECT c."column", c.normal, c.value, c.rows FROM c JOIN s USING ("column", normal)"""
 
-LATE_SALES_SQL = f"""WITH {_CLEANING_CTES},
+LATE_SALES_SQL = f"""WITH {CLEANING_CTES},
 l AS (SELECT source_file, max("date") AS latest FROM clean WHERE source_file IS NOT NULL GROUP BY source_file)
 SELECT c.source_file, c."timestamp", c.product_id, c.channel, c."date",
        CAST(datediff('day', c."date", l.latest) AS INTEGER) AS days_late
 FROM clean c JOIN l USING (source_file) WHERE c."date" < l.latest"""
 
-STORE_DAILY_SALES_SQL = f"""WITH {_CLEANING_CTES}
+STORE_DAILY_SALES_SQL = f"""WITH {CLEANING_CTES}
 SELECT store_id, "date", count(*) AS rows, CAST(sum(quantity) AS DOUBLE) AS total_sales,
        CAST(sum(total_revenue) AS DOUBLE) AS total_revenue
 FROM clean WHERE store_id IS NOT NULL GROUP BY ALL"""
 
-CONFORM_STORED_TYPES_SQL = f"""WITH {_CLEANING_CTES}
+CONFORM_STORED_TYPES_SQL = f"""WITH {CLEANING_CTES}
 SELECT "timestamp", product_id, channel, CAST(round_even(quantity, 0) AS INTEGER) AS quantity,
        CAST({_cents('price_per_unit')} AS DECIMAL(12, 2)) AS price_per_unit,
        CAST({_cents('total_revenue')} AS DECIMAL(14, 2)) AS total_revenue, "date", source_file,
@@ -227,7 +227,7 @@ _STAGED_BATCH_CTE = f"""batch AS (
 
 def _report_after_runs(copies: int) -> str:
     extra = " UNION ALL ".join(["SELECT \"date\", channel, quantity, total_revenue FROM batch"] * copies)
-    return f"""WITH {_CLEANING_CTES}, {_STAGED_BATCH_CTE},
+    return f"""WITH {CLEANING_CTES}, {_STAGED_BATCH_CTE},
 d AS (SELECT max("date") AS d FROM batch),
 s AS (SELECT "date", channel, quantity, total_revenue FROM staged_history UNION ALL {extra})
 SELECT "date", channel, {_UNITS} FROM s, d WHERE "date" = d.d GROUP BY ALL"""
@@ -236,12 +236,12 @@ SELECT "date", channel, {_UNITS} FROM s, d WHERE "date" = d.d GROUP BY ALL"""
 ETL_END_TO_END_SQL = _report_after_runs(1)
 ETL_RERUN_SAME_BATCH_SQL = _report_after_runs(2)
 
-APPEND_STAGING_SQL = f"""WITH {_CLEANING_CTES}, {_STAGED_BATCH_CTE}
+APPEND_STAGING_SQL = f"""WITH {CLEANING_CTES}, {_STAGED_BATCH_CTE}
 SELECT "timestamp", product_id, channel, quantity, price_per_unit, total_revenue, "date", source_file
 FROM staged_history
 UNION ALL SELECT "timestamp", product_id, channel, quantity, price_per_unit, total_revenue, "date", source_file FROM batch"""
 
-REPLACE_BATCH_RERUN_SQL = f"""WITH {_CLEANING_CTES}, {_STAGED_BATCH_CTE}
+REPLACE_BATCH_RERUN_SQL = f"""WITH {CLEANING_CTES}, {_STAGED_BATCH_CTE}
 SELECT "timestamp", product_id, channel, quantity, price_per_unit, total_revenue, "date", source_file
 FROM staged_history WHERE source_file IS NULL OR source_file NOT IN (SELECT DISTINCT file_name FROM sale_rows)
 UNION ALL SELECT "timestamp", product_id, channel, quantity, price_per_unit, total_revenue, "date", source_file FROM batch"""

@@ -57,6 +57,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents) on the path's file system if it is absent."""
+    fs, p = _hadoop_path(spark, path)
+    fs.mkdirs(p)
+
+
 def conform_staging_types(clean: DataFrame, run_ts: Column) -> DataFrame:
     """Clean rows in the stored staging types, with a ``refused`` flag for values the table rejects.
 
@@ -229,13 +235,20 @@ class SalesStore:
 
     # ----- files -----
 
-    def write_rejects(self, rejects: DataFrame, run_ts: dt.datetime | None = None) -> str | None:
-        """Write a run's rejected rows as one CSV output, whitespace kept; nothing when there are none."""
+    def write_rejects(self, rejects: DataFrame, run_ts: dt.datetime | None = None, name: str | None = None) -> str | None:
+        """Write a run's rejected rows as one CSV output, whitespace kept; nothing when there are none.
+
+        The output is named for the run time; a caller that may repeat a run (a retried
+        micro-batch) passes a fixed name instead, and the repeat replaces the first output.
+        """
         if rejects.isEmpty():
             return None
-        stamp = (run_ts or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d_%H%M%S_%f")
-        path = f"{self.rejects_dir}/invalid_rows_{stamp}"
-        rejects.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+        if name is None:
+            stamp = (run_ts or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d_%H%M%S_%f")
+            path, mode = f"{self.rejects_dir}/invalid_rows_{stamp}", "errorifexists"
+        else:
+            path, mode = f"{self.rejects_dir}/{name}", "overwrite"
+        rejects.write.mode(mode).options(**CSV_OPTIONS).csv(path)
         return path
 
     def write_report(self, report: DataFrame, name: str, order: list[Column]) -> str:
