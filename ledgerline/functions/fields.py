@@ -21,9 +21,11 @@ DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 TRAILING_SPACE_PATTERN = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$"
 # Leading or trailing white space of a key, U+00A0 included.
 EDGE_SPACE_PATTERN = r"^[\s\x{A0}\x{2000}-\x{200A}\x{202F}\x{3000}]+|[\s\x{A0}\x{2000}-\x{200A}\x{202F}\x{3000}]+$"
-# One CSV field: a double-quoted run with doubled quotes inside, or anything up to the next comma.
-# Possessive quantifiers keep the match iterative, so fields of any length cannot overflow the stack.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One CSV field, starting at the line start or just after a comma: a double-quoted run with
+# doubled quotes inside, or anything up to the next comma.  The comma is looked behind rather
+# than consumed, so an empty first field does not swallow the field after it.  Possessive
+# quantifiers keep the match iterative, so fields of any length cannot overflow the stack.
+CSV_FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def _col(c: Column | str) -> Column:
@@ -99,12 +101,12 @@ def strip_comment(c: Column | str) -> Column:
     ).otherwise(c)
 
 
-def csv_fields(c: Column | str) -> Column:
-    """Split one CSV line into its fields: comma separated, '"' quoting, doubled quotes inside.
+def _has_quote(c: Column) -> Column:
+    return F.instr(c, '"') > 0
 
-    Field white space is kept.  Quoted fields lose their quotes and have doubled quotes undone.
-    """
-    raw = F.regexp_extract_all(_col(c), F.lit(CSV_FIELD_PATTERN), 1)
+
+def _quoted_csv_fields(c: Column) -> Column:
+    raw = F.regexp_extract_all(c, F.lit(CSV_FIELD_PATTERN), 1)
     return F.transform(
         raw,
         lambda x: F.when(
@@ -114,6 +116,23 @@ def csv_fields(c: Column | str) -> Column:
     )
 
 
+def csv_fields(c: Column | str) -> Column:
+    """Split one CSV line into its fields: comma separated, '"' quoting, doubled quotes inside.
+
+    Field white space is kept.  Quoted fields lose their quotes and have doubled quotes undone.
+    A line without a quote is split on its commas; only quoted lines go through the regex.
+    """
+    c = _col(c)
+    return F.when(_has_quote(c), _quoted_csv_fields(c)).otherwise(F.split(c, ",", -1))
+
+
+def csv_field_count(c: Column | str) -> Column:
+    """How many fields csv_fields finds in a line, counting commas when the line has no quote."""
+    c = _col(c)
+    commas = F.length(c) - F.length(F.replace(c, F.lit(","), F.lit("")))
+    return F.when(_has_quote(c), F.size(_quoted_csv_fields(c))).otherwise(commas + 1)
+
+
 def normal_key(c: Column | str) -> Column:
     """A key with surrounding white space (U+00A0 included) removed and lower-cased."""
     return F.lower(F.regexp_replace(_col(c), EDGE_SPACE_PATTERN, ""))
