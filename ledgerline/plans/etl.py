@@ -24,7 +24,7 @@ from ledgerline.operators.reports import (
     top_products,
 )
 from ledgerline.sources.landing import Ingest, ingest_lines
-from ledgerline.sources.store import CSV_OPTIONS, SalesStore
+from ledgerline.sources.store import CSV_OPTIONS, SalesStore, clustered_by
 
 REPORT_COLUMNS = ["date", "channel", "total_sales", "total_revenue"]
 
@@ -130,7 +130,7 @@ def backfill_reports(store: SalesStore, run_ts: dt.datetime | None = None, stage
     staged = store.staging() if staged is None else staged
     daily = store.materialize(backfill_daily(staged), "backfill_daily")
     (
-        daily.repartition("date")
+        clustered_by(daily, "date")
         .write.mode("overwrite")
         .options(**CSV_OPTIONS)
         .partitionBy("date")

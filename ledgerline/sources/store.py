@@ -63,6 +63,16 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def clustered_by(df: DataFrame, col: str) -> DataFrame:
+    """Rows grouped by a partition column before a partitioned write, in right-sized tasks.
+
+    The rebalance hint shuffles rows by the column like a repartition, so each table partition
+    gets few files, but adaptive execution splits a partition larger than the advisory size
+    (a busy day) over several tasks and merges small ones, so no task holds a whole day.
+    """
+    return df.hint("rebalance", col)
+
+
 def conform_staging_types(clean: DataFrame, run_ts: Column) -> DataFrame:
     """Clean rows in the stored staging types, with a ``refused`` flag for values the table rejects.
 
@@ -154,13 +164,13 @@ class SalesStore:
     def seed(self, staged: DataFrame | None = None, reporting: DataFrame | None = None) -> "SalesStore":
         """Start the tables from existing history (e.g. a snapshot of an earlier deployment)."""
         if staged is not None:
-            staged.select(*[F.col(c).cast(STAGING_SCHEMA[c].dataType) for c in STAGING_COLUMNS]).write.mode(
-                "errorifexists"
-            ).partitionBy("date").parquet(self.staging_path)
+            rows = staged.select(*[F.col(c).cast(STAGING_SCHEMA[c].dataType) for c in STAGING_COLUMNS])
+            clustered_by(rows, "date").write.mode("errorifexists").partitionBy("date").parquet(self.staging_path)
         if reporting is not None:
-            reporting.select(*[F.col(c).cast(REPORTING_SCHEMA[c].dataType) for c in REPORTING_COLUMNS]).write.mode(
-                "errorifexists"
-            ).partitionBy("report_date").parquet(self.reporting_path)
+            rows = reporting.select(*[F.col(c).cast(REPORTING_SCHEMA[c].dataType) for c in REPORTING_COLUMNS])
+            clustered_by(rows, "report_date").write.mode("errorifexists").partitionBy("report_date").parquet(
+                self.reporting_path
+            )
         self.ensure_tables()
         return self
 
@@ -169,13 +179,14 @@ class SalesStore:
     def append_staging(self, clean: DataFrame, run_ts: dt.datetime | None = None) -> int:
         """Append clean rows in stored types; nothing is compared with rows already staged.
 
-        Rows are clustered by day before the write, so each day partition gets few files.
+        Rows are clustered by day before the write (see ``clustered_by``), so each day
+        partition gets few files.
         Returns the number of rows appended; an empty batch writes nothing.
         """
         rows = _enforce(conform_staging_types(clean, _ts(run_ts)))
         obs = Observation("staged")
         rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
-        rows.repartition("date").write.mode("append").partitionBy("date").parquet(self.staging_path)
+        clustered_by(rows, "date").write.mode("append").partitionBy("date").parquet(self.staging_path)
         return int(obs.get["rows"])
 
     def replace_batch(self, clean: DataFrame, files: DataFrame, run_ts: dt.datetime | None = None) -> int:
@@ -195,7 +206,7 @@ class SalesStore:
         keep = old.join(touched, "date", "left_semi").join(names, "source_file", "left_anti")
         merged = self.materialize(keep.select(*STAGING_COLUMNS).unionByName(new), "restage")
         (
-            merged.repartition("date")
+            clustered_by(merged, "date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
@@ -225,7 +236,7 @@ class SalesStore:
         merged = old.join(new.select(*REPORTING_KEY), REPORTING_KEY, "left_anti").unionByName(new)
         merged = self.materialize(merged, "reporting")
         (
-            merged.repartition("report_date")
+            clustered_by(merged, "report_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("report_date")
