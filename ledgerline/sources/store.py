@@ -18,6 +18,7 @@ to the run's own folder, which cuts its lineage from the table being replaced.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -249,14 +250,15 @@ class SalesStore:
     def write_rejects(self, rejects: DataFrame, run_ts: dt.datetime | None = None, name: str | None = None) -> str | None:
         """Write a run's rejected rows as one CSV output, whitespace kept; nothing when there are none.
 
-        The output is named for the run time; a caller that may repeat a run (a retried
+        The output is named for the run time plus a short unique suffix, so two runs given the
+        same clock keep separate outputs.  A caller that may repeat a run (a retried
         micro-batch) passes a fixed name instead, and the repeat replaces the first output.
         """
         if rejects.isEmpty():
             return None
         if name is None:
             stamp = (run_ts or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d_%H%M%S_%f")
-            path, mode = f"{self.rejects_dir}/invalid_rows_{stamp}", "errorifexists"
+            path, mode = f"{self.rejects_dir}/invalid_rows_{stamp}_{uuid.uuid4().hex[:8]}", "errorifexists"
         else:
             path, mode = f"{self.rejects_dir}/{name}", "overwrite"
         rejects.write.mode(mode).options(**CSV_OPTIONS).csv(path)
