@@ -153,3 +153,28 @@ def key_variants(clean: DataFrame) -> DataFrame:
 def late_sales(clean: DataFrame) -> DataFrame:
     """Clean rows dated before the latest date of their own file, with days_late."""
     return late_rows(clean, ["source_file", "timestamp", "product_id", "channel", "date"])
+
+
+def _utc_micros(ntz: F.Column) -> F.Column:
+    """Microseconds since the epoch of a zone-less time read as UTC, whatever the session zone."""
+    return F.unix_micros(
+        F.make_timestamp(F.year(ntz), F.month(ntz), F.dayofmonth(ntz), F.hour(ntz), F.minute(ntz), F.second(ntz), F.lit("UTC"))
+    )
+
+
+def file_landing_delay(sale_rows: DataFrame) -> DataFrame:
+    """Per landed file: when it landed, its first and last parsed sale time, and the delay in hours.
+
+    The delay runs from the file's last sale to its landing, with sale times read as UTC;
+    rows whose time does not parse are left out of first_sale and last_sale.  One hash
+    aggregate per file, combined map-side.
+    """
+    ts = parse_timestamp("timestamp")
+    per_file = sale_rows.groupBy("file_name").agg(
+        F.max("file_modified").alias("file_modified"),
+        F.min(ts).alias("first_sale"),
+        F.max(ts).alias("last_sale"),
+        F.count(ts).alias("timed_rows"),
+    )
+    delay = (F.unix_micros("file_modified") - _utc_micros(F.col("last_sale"))) / F.lit(3_600_000_000.0)
+    return per_file.select("file_name", "file_modified", "first_sale", "last_sale", "timed_rows", delay.alias("delay_hours"))

@@ -7,9 +7,10 @@ group of copies holding a large share of the rows never gathers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.fields import normal_key
 from ledgerline.operators.reports import backfill_daily
 
 # Columns that make up a staged sale's content: everything but the row id and load time.
@@ -113,3 +114,21 @@ def reporting_drift(staged: DataFrame, reporting: DataFrame) -> DataFrame:
         .where(F.col("status").isNotNull())
         .select("report_date", "channel", "stored_sales", "stored_revenue", "staged_sales", "staged_revenue", "status")
     )
+
+
+def channel_day_gaps(staged: DataFrame) -> DataFrame:
+    """Runs of days with no staged row for a channel, between its first and last staged day.
+
+    Channels are compared by their normal key (white space trimmed, lower case), so a padded
+    or re-cased spelling on some days neither hides nor invents a gap.  Each channel's
+    distinct days are ordered by a window over that channel alone (one row per day), and a
+    gap is any step to the next staged day longer than one day.
+    """
+    days = staged.select(normal_key("channel").alias("channel"), "date").distinct()
+    nxt = days.withColumn("_next", F.lead("date").over(Window.partitionBy("channel").orderBy("date")))
+    return nxt.where(F.datediff("_next", "date") > 1).select(
+        "channel",
+        F.date_add("date", 1).alias("gap_start"),
+        F.date_sub("_next", 1).alias("gap_end"),
+        (F.datediff("_next", "date") - 1).cast("bigint").alias("missing_days"),
+    )

@@ -379,3 +379,11 @@ def staging_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_channel_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _forecast(_staged(spark, tables_dir))
+
+
+def channel_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.channel_day_gaps(_staged(spark, tables_dir))
+
+
+def file_landing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.file_landing_delay(table(spark, tables_dir, "sale_rows"))

@@ -373,3 +373,19 @@ def _header_missing(h: str) -> str:
 
 HEADER_VARIANTS_SQL = f"""WITH {_HEADERS_CTE}
 SELECT header, count(*) AS files, {_header_missing('header')} AS missing FROM headers GROUP BY header"""
+
+# ----- feed health -----
+
+CHANNEL_DAY_GAPS_SQL = """WITH d AS (
+  SELECT DISTINCT lower(regexp_replace(channel, '^[\\s\\x{A0}]+|[\\s\\x{A0}]+$', '', 'g')) AS channel, "date"
+  FROM staged_history),
+n AS (SELECT channel, "date", lead("date") OVER (PARTITION BY channel ORDER BY "date") AS next_date FROM d)
+SELECT channel, CAST("date" + 1 AS DATE) AS gap_start, CAST(next_date - 1 AS DATE) AS gap_end,
+       CAST(next_date - "date" - 1 AS BIGINT) AS missing_days
+FROM n WHERE next_date - "date" > 1"""
+
+FILE_LANDING_DELAY_SQL = f"""WITH p AS (SELECT file_name, file_modified, {_ts('"timestamp"')} AS ts FROM sale_rows)
+SELECT file_name, max(file_modified) AS file_modified, min(ts) AS first_sale, max(ts) AS last_sale,
+       count(ts) AS timed_rows,
+       (epoch(max(file_modified)) - epoch(max(ts))) / 3600.0 AS delay_hours
+FROM p GROUP BY file_name"""

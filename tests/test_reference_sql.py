@@ -55,6 +55,8 @@ CASES = {
     "append_staging": (jobs.append_staging, sql.APPEND_STAGING_SQL),
     "replace_batch_rerun": (jobs.replace_batch_rerun, sql.REPLACE_BATCH_RERUN_SQL),
     "upsert_daily_reporting": (jobs.upsert_daily_reporting, sql.UPSERT_DAILY_REPORTING_SQL),
+    "channel_day_gaps": (jobs.channel_day_gaps, sql.CHANNEL_DAY_GAPS_SQL),
+    "file_landing_delay": (jobs.file_landing_delay, sql.FILE_LANDING_DELAY_SQL),
 }
 
 # Columns a job stamps with the time it runs, which no fixed statement can reproduce.
