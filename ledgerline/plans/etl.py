@@ -9,7 +9,7 @@ of that day's channel totals.  If no row is clean nothing is staged or reported.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ class RunResult:
     day: dt.date | None
     report: ReportResult | None
     counts: DataFrame
-    skipped_files: list[str] = field(default_factory=list)
+    skipped_files: DataFrame | None = None  # file_name, reason: files the landing scan skipped
 
 
 def empty_report(spark: SparkSession) -> DataFrame:
@@ -87,7 +87,7 @@ def run_batch(
     batch: DataFrame,
     run_ts: dt.datetime | None = None,
     approximate_fence: bool = False,
-    skipped_files: list[str] | None = None,
+    skipped_files: DataFrame | None = None,
 ) -> RunResult:
     """One full run over a landed batch (columns source_file plus the sale fields as text)."""
     run = CleanRun(batch, approximate_fence=approximate_fence)
@@ -97,11 +97,11 @@ def run_batch(
         counts = run.run_counts()
         day = latest_date(clean)
         if day is None:
-            return RunResult(rejects_path, 0, None, None, counts, skipped_files or [])
+            return RunResult(rejects_path, 0, None, None, counts, skipped_files)
         store.ensure_tables()
         staged = store.append_staging(clean, run_ts)
         report = generate_reports(store, day, run_ts)
-        return RunResult(rejects_path, staged, day, report, counts, skipped_files or [])
+        return RunResult(rejects_path, staged, day, report, counts, skipped_files)
     finally:
         run.unpersist()
 
@@ -112,7 +112,7 @@ def run_landing(store: SalesStore, lines: DataFrame, run_ts: dt.datetime | None
     Returns None when no file loads: the run stops before writing anything.
     """
     ingest: Ingest = ingest_lines(lines, keep_position=True)
-    skipped = [r["file_name"] for r in ingest.files.where(~F.col("loaded")).select("file_name").collect()]
+    skipped = ingest.files.where(~F.col("loaded")).select("file_name", "reason")
     if ingest.rows.isEmpty():
         return None
     batch = ingest.rows.withColumnRenamed("_source_file", "source_file")

@@ -158,12 +158,17 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "landing_lines")
 
 
+def _log_skipped(skipped: DataFrame) -> None:
+    """Log how many landing files were skipped for each reason (one small aggregate)."""
+    for r in skipped.groupBy("reason").count().collect():
+        log.warning("skipped %d landing files (%s)", r["count"], r["reason"])
+
+
 def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of every loadable landing file, columns aligned by header name, tagged with the file."""
     ingest = landing.ingest_lines(_lines(spark, tables_dir))
     landing.require_some_file_has(ingest.rows, ingest.layouts)
-    for r in ingest.files.where(~F.col("loaded")).collect():
-        log.warning("skipped landing file %s (%s)", r["file_name"], r["reason"])
+    _log_skipped(ingest.files.where(~F.col("loaded")))
     return ingest.rows
 
 
@@ -191,9 +196,8 @@ def clean_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def etl_from_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, "etl_from_landing", tables_dir, staged=True, reporting=True)
     result = run_landing(store, _lines(spark, tables_dir))
-    if result is not None:
-        for name in result.skipped_files:
-            log.warning("skipped landing file %s", name)
+    if result is not None and result.skipped_files is not None:
+        _log_skipped(result.skipped_files)
     return report_or_empty(spark, result)
 
 
