@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.fields import normal_key
-from ledgerline.operators.reports import backfill_daily
+from ledgerline.operators.reports import backfill_daily, latest_date
 
 # Columns that make up a staged sale's content: everything but the row id and load time.
 STAGED_CONTENT = [
@@ -26,13 +26,6 @@ STAGED_CONTENT = [
 ]
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    """Equi-join on cols where null equals null; the right side's key columns are dropped."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
-    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in cols]
-    return left.join(r, cond).drop(*[f"_r_{c}" for c in cols])
-
-
 def late_rows(df: DataFrame, extra: list[str]) -> DataFrame:
     """Rows dated before the latest date of their own source_file, with days_late."""
     rows = df.where(F.col("source_file").isNotNull())
@@ -50,11 +43,13 @@ def staged_late_rows(staged: DataFrame) -> DataFrame:
 
 
 def staging_first_ids(staged: DataFrame) -> DataFrame:
-    """Every staged row with first_id: the id of the earliest-loaded row of equal content."""
-    first = staged.groupBy(*STAGED_CONTENT).agg(
-        F.min(F.struct("created_at", "id"))["id"].alias("first_id")
-    )
-    return _null_safe_join(staged, first, STAGED_CONTENT)
+    """Every staged row with first_id: the id of the earliest-loaded row of equal content.
+
+    One window over equal content (nulls equal), so the history is shuffled once; a group
+    holds the copies of one sale, never more than the times its batch was loaded.
+    """
+    same_content = Window.partitionBy(*STAGED_CONTENT)
+    return staged.withColumn("first_id", F.min(F.struct("created_at", "id")).over(same_content)["id"])
 
 
 def staging_rerun_repeats(staged: DataFrame) -> DataFrame:
@@ -69,13 +64,14 @@ def staging_repair(staged: DataFrame) -> DataFrame:
 
 
 def latest_staged_day(staged: DataFrame) -> DataFrame:
-    """The greatest staged date and the number of rows on it; no row for empty staging."""
-    latest = staged.agg(F.max("date").alias("date"))
-    return (
-        staged.join(latest, "date", "left_semi")
-        .groupBy("date")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    """The greatest staged date and the number of rows on it; no row for empty staging.
+
+    The day is resolved first (one small aggregate) and then filtered on as a literal, so on
+    a date-partitioned table only that day's partition is read.
+    """
+    day = latest_date(staged)
+    on_latest = staged.where(F.lit(False)) if day is None else staged.where(F.col("date") == F.lit(day))
+    return on_latest.groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def recomputed_reporting(staged: DataFrame) -> DataFrame:
