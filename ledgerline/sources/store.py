@@ -199,12 +199,10 @@ class SalesStore:
         new = self.materialize(_enforce(conform_staging_types(clean, _ts(run_ts))), "batch")
         names = files.select(F.col("source_file")).distinct()
         old = self.staging()
-        touched = (
-            old.join(names, "source_file", "left_semi").select("date")
-            .unionByName(new.select("date"))
-            .distinct()
+        touched = _days(
+            old.join(names, "source_file", "left_semi").select("date").unionByName(new.select("date")), "date"
         )
-        keep = old.join(touched, "date", "left_semi").join(names, "source_file", "left_anti")
+        keep = old.where(F.col("date").isin(touched)).join(names, "source_file", "left_anti")
         merged = self.materialize(keep.select(*STAGING_COLUMNS).unionByName(new), "restage")
         (
             clustered_by(merged, "date")
@@ -232,8 +230,7 @@ class SalesStore:
             _ts(run_ts).cast("timestamp").alias("updated_at"),
         )
         new = self.materialize(new, "upsert")
-        days = new.select("report_date").distinct()
-        old = self.reporting().join(days, "report_date", "left_semi")
+        old = self.reporting().where(F.col("report_date").isin(_days(new, "report_date")))
         merged = old.join(new.select(*REPORTING_KEY), REPORTING_KEY, "left_anti").unionByName(new)
         merged = self.materialize(merged, "reporting")
         (
@@ -271,5 +268,15 @@ class SalesStore:
         return path
 
 
+def _days(df: DataFrame, col: str) -> list[dt.date]:
+    """The distinct days of a date column, as literals for a partition filter.
+
+    A set of calendar days is bounded by the calendar (a few hundred per year of history),
+    whatever the row count, so it is safe to bring to the driver; filtering on it as a
+    literal lets the scan read only those day partitions.
+    """
+    return [r[0] for r in df.select(col).distinct().collect()]
+
+
 def _ts(run_ts: dt.datetime | None) -> Column:
     return F.lit(run_ts) if run_ts is not None else F.current_timestamp()
