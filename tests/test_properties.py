@@ -56,3 +56,17 @@ def test_cleaning_runs_without_python(spark, tables_dir):
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_replay_keeps_reporting_keys_and_old_days(spark, tables_dir):
+    final = jobs.replay_batches_in_order(spark, tables_dir)
+    keys = ["report_date", "channel"]
+    assert final.groupBy(*keys).count().where("count > 1").isEmpty()
+    old = jobs.table(spark, tables_dir, "reporting_daily").select(*keys)
+    assert old.join(final, keys, "left_anti").isEmpty()
+    changed = final.join(
+        jobs.table(spark, tables_dir, "reporting_daily").select(*keys, "total_sales", "total_revenue"),
+        [*keys, "total_sales", "total_revenue"],
+        "left_anti",
+    )
+    assert not changed.isEmpty()
