@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, written independently for DuckDB over the same tables.
+"""DuckDB statements of what the jobs return, written independently over the same tables.
 
 Each constant states in plain SQL what one job returns, with the tables registered as views
 under their own names (``sale_rows``, ``landing_lines``, ``staged_history``,

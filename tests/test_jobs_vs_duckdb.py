@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerline.plans import jobs
-from ledgerline.plans import reference_sql as sql
+from ledgerline.plans import duckdb_sql as sql
 from tests.compare import diff, duck, duck_rows, spark_rows
 
 CASES = {
