@@ -42,25 +42,41 @@ def staged_late_rows(staged: DataFrame) -> DataFrame:
     return late_rows(staged, ["id", "source_file", "date"])
 
 
-def staging_first_ids(staged: DataFrame) -> DataFrame:
-    """Every staged row with first_id: the id of the earliest-loaded row of equal content.
+def _first_loads(staged: DataFrame) -> DataFrame:
+    """One row per equal content (nulls equal) with the earliest-loaded row's created_at and id.
 
-    One window over equal content (nulls equal), so the history is shuffled once; a group
-    holds the copies of one sale, never more than the times its batch was loaded.
+    A hash aggregate, combined map-side: however many copies of one sale were loaded, each
+    task sends one row for it across the shuffle.
     """
-    same_content = Window.partitionBy(*STAGED_CONTENT)
-    return staged.withColumn("first_id", F.min(F.struct("created_at", "id")).over(same_content)["id"])
+    return staged.groupBy(*STAGED_CONTENT).agg(F.min(F.struct("created_at", "id")).alias("_first"))
 
 
 def staging_rerun_repeats(staged: DataFrame) -> DataFrame:
-    """Rows a repeated run loaded again: id and the id of the row that is kept."""
-    return staging_first_ids(staged).where(F.col("id") != F.col("first_id")).select("id", "first_id")
+    """Rows a repeated run loaded again: id and the id of the row that is kept.
+
+    The rows are joined back to the per-content first load on null-safe equality.  The
+    aggregate side has one row per content, so adaptive execution can split a partition that
+    a heavily repeated sale makes large and copy the matching aggregate rows to each split.
+    """
+    first = _first_loads(staged).select(
+        *[F.col(c).alias(f"_f_{c}") for c in STAGED_CONTENT], F.col("_first.id").alias("first_id")
+    )
+    same = [staged[c].eqNullSafe(first[f"_f_{c}"]) for c in STAGED_CONTENT]
+    cond = same[0]
+    for c in same[1:]:
+        cond = cond & c
+    return staged.join(first, cond).where(F.col("id") != F.col("first_id")).select("id", "first_id")
 
 
 def staging_repair(staged: DataFrame) -> DataFrame:
-    """Staging with repeated loads removed: one row per equal content, the earliest load kept."""
-    cols = staged.columns
-    return staging_first_ids(staged).where(F.col("id") == F.col("first_id")).select(*cols)
+    """Staging with repeated loads removed: one row per equal content, the earliest load kept.
+
+    The aggregate itself is the answer (content plus the first load's id and created_at), so
+    no join back to the rows is needed.
+    """
+    kept = _first_loads(staged)
+    picked = {"id": F.col("_first.id"), "created_at": F.col("_first.created_at")}
+    return kept.select(*[picked.get(c, F.col(c)).alias(c) for c in staged.columns])
 
 
 def latest_staged_day(staged: DataFrame) -> DataFrame:
