@@ -150,9 +150,11 @@ def replay_batches(store: SalesStore, batch: DataFrame, run_ts: dt.datetime | No
     """Run the full job once per landing day, oldest first, each with its own fence and day.
 
     Each run sees staging and reporting as the previous run left them.  Returns the
-    reporting table after the last run.
+    reporting table after the last run.  The batch is parsed once and written split by
+    landing day, so each run reads only its own day's folder; the day keys (one per landing
+    day, bounded by the calendar) are the only values brought to the driver.
     """
-    keyed = batch.withColumn("_batch", batch_day_key())
+    keyed = store.materialize(batch.withColumn("_batch", batch_day_key()), "replay_batches", partition_by="_batch")
     keys = sorted(r["_batch"] for r in keyed.select("_batch").distinct().collect())
     for key in keys:
         part = keyed.where(F.col("_batch") == key).drop("_batch")

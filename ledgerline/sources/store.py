@@ -139,11 +139,18 @@ class SalesStore:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S_%f")
         return f"{self.root}/_work/{name}_{stamp}"
 
-    def materialize(self, df: DataFrame, name: str) -> DataFrame:
-        """Write df under the store's work folder and read it back, cutting its lineage."""
+    def materialize(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+        """Write df under the store's work folder and read it back, cutting its lineage.
+
+        With partition_by the copy is split into folders on that column, so a later filter on
+        it as a literal reads only the matching folders.
+        """
         path = self._scratch(name)
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by is not None:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     # ----- tables -----
 
