@@ -58,7 +58,9 @@ def duplicate_groups(run: CleanRun) -> DataFrame:
 def cross_file_repeats(run: CleanRun) -> DataFrame:
     """Sales (same product, channel, time, quantity, price) present in two or more files.
 
-    Distinct (sale, file) pairs are formed first, so each group lists only its distinct files.
+    Distinct (sale, file) pairs are formed first (a map-side-combined aggregate), so each
+    group lists only its distinct files: however many copies of a sale landed, its list is
+    bounded by the number of files in the batch.
     """
     sale = ["product_id", "channel", "timestamp", "quantity", "price_per_unit"]
     pairs = run.flagged.select(*sale, "source_file").distinct()
