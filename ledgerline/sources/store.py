@@ -211,6 +211,7 @@ class SalesStore:
         )
         keep = old.where(F.col("date").isin(touched)).join(names, "source_file", "left_anti")
         merged = self.materialize(keep.select(*STAGING_COLUMNS).unionByName(new), "restage")
+        emptied = set(touched) - set(_days(merged, "date"))
         (
             clustered_by(merged, "date")
             .write.mode("overwrite")
@@ -218,8 +219,20 @@ class SalesStore:
             .partitionBy("date")
             .parquet(self.staging_path)
         )
+        for day in sorted(emptied):
+            self._empty_staging_day(day)
         return new.count()
 
+    def _empty_staging_day(self, day: dt.date) -> None:
+        """Overwrite one staging day partition with no rows.
+
+        A dynamic partition overwrite replaces only the days its output has rows for, so a day
+        whose staged rows all came from the replaced files, and that the new batch does not
+        fill again, is overwritten here with an empty file of the staging schema.
+        """
+        empty = self.spark.createDataFrame([], STAGING_SCHEMA).drop("date")
+        empty.write.mode("overwrite").parquet(f"{self.staging_path}/date={day.isoformat()}")
+
     # ----- reporting -----
 
     def upsert_reporting(self, totals: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
