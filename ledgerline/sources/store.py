@@ -35,6 +35,10 @@ from ledgerline.schemas import (
     STAGING_SCHEMA,
 )
 
+# Up to this many distinct file names, a batch's files are filtered on as literals (pushed to
+# the Parquet scan, whose statistics skip row groups of other runs); beyond it by a semi join.
+FILE_NAME_LITERAL_LIMIT = 2000
+
 # CSV writer options that keep padded keys and render zone-less times plainly.
 CSV_OPTIONS = {
     "header": "true",
@@ -201,15 +205,23 @@ class SalesStore:
         """Rerun-safe load: staged rows from the batch's files are replaced by the batch.
 
         Only day partitions that hold rows of those files, or rows of the batch, are rewritten.
-        files has one column, source_file, with the batch's file names.
+        files has one column, source_file, with the batch's file names.  A batch of at most
+        FILE_NAME_LITERAL_LIMIT files is matched by a literal filter that reaches the scan;
+        a larger one by a semi join, so the names never have to fit on the driver.
         """
         new = self.materialize(_enforce(conform_staging_types(clean, _ts(run_ts))), "batch")
-        names = files.select(F.col("source_file")).distinct()
+        names = files.select(F.col("source_file")).where(F.col("source_file").isNotNull()).distinct()
         old = self.staging()
-        touched = _days(
-            old.join(names, "source_file", "left_semi").select("date").unionByName(new.select("date")), "date"
-        )
-        keep = old.where(F.col("date").isin(touched)).join(names, "source_file", "left_anti")
+        listed = [r[0] for r in names.limit(FILE_NAME_LITERAL_LIMIT + 1).collect()]
+        if len(listed) <= FILE_NAME_LITERAL_LIMIT:
+            of_batch = F.col("source_file").isin(listed) if listed else F.lit(False)
+            batch_rows = old.where(of_batch)
+            other_rows = old.where(F.col("source_file").isNull() | ~of_batch)
+        else:
+            batch_rows = old.join(names, "source_file", "left_semi")
+            other_rows = old.join(names, "source_file", "left_anti")
+        touched = _days(batch_rows.select("date").unionByName(new.select("date")), "date")
+        keep = other_rows.where(F.col("date").isin(touched))
         merged = self.materialize(keep.select(*STAGING_COLUMNS).unionByName(new), "restage")
         emptied = set(touched) - set(_days(merged, "date"))
         (

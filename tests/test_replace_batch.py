@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.schemas import CLEAN_COLUMNS, PARSED_SCHEMA, STAGING_SCHEMA
 from ledgerline.session import new_run_folder
+from ledgerline.sources import store as store_module
 from ledgerline.sources.store import SalesStore
 
 RUN = dt.datetime(2025, 10, 1, 6, 0, tzinfo=dt.timezone.utc)
@@ -31,7 +33,9 @@ def _content(df) -> list[tuple]:
     return sorted(tuple(r) for r in df.drop("created_at").collect())
 
 
-def test_replaced_file_leaves_no_rows_on_days_it_no_longer_has(spark):
+@pytest.mark.parametrize("name_limit", [2000, 0], ids=["literal-filter", "semi-join"])
+def test_replaced_file_leaves_no_rows_on_days_it_no_longer_has(spark, monkeypatch, name_limit):
+    monkeypatch.setattr(store_module, "FILE_NAME_LITERAL_LIMIT", name_limit)
     day1, day2, day3 = dt.datetime(2025, 9, 10, 9), dt.datetime(2025, 9, 11, 9), dt.datetime(2025, 9, 12, 9)
     history = spark.createDataFrame(
         [
