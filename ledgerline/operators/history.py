@@ -144,3 +144,38 @@ def channel_day_gaps(staged: DataFrame) -> DataFrame:
         F.date_sub("_next", 1).alias("gap_end"),
         (F.datediff("_next", "date") - 1).cast("bigint").alias("missing_days"),
     )
+
+
+def product_price_changes(staged: DataFrame) -> DataFrame:
+    """Days a product sold at more than one unit price, or at other prices than its last staged day.
+
+    One aggregate per (product, day) gives the day's lowest and highest price and the number of
+    distinct prices; a window over each product's days (one row per staged day, so bounded by
+    the calendar however much the product sells) brings in the previous staged day's range.
+    Catches mistyped prices and price changes that the channel totals hide.
+    """
+    daily = staged.groupBy("product_id", "date").agg(
+        F.min("price_per_unit").alias("min_price"),
+        F.max("price_per_unit").alias("max_price"),
+        F.count_distinct("price_per_unit").alias("prices"),
+    )
+    by_day = Window.partitionBy("product_id").orderBy("date")
+    with_prev = daily.select(
+        "*",
+        F.lag("date").over(by_day).alias("prev_date"),
+        F.lag("min_price").over(by_day).alias("prev_min_price"),
+        F.lag("max_price").over(by_day).alias("prev_max_price"),
+    )
+    changed = F.col("prev_date").isNotNull() & (
+        (F.col("min_price") != F.col("prev_min_price")) | (F.col("max_price") != F.col("prev_max_price"))
+    )
+    return with_prev.where((F.col("prices") > 1) | changed).select(
+        "product_id",
+        "date",
+        "min_price",
+        "max_price",
+        F.col("prices").cast("bigint").alias("prices"),
+        "prev_date",
+        "prev_min_price",
+        "prev_max_price",
+    )

@@ -389,3 +389,15 @@ SELECT file_name, max(file_modified) AS file_modified, min(ts) AS first_sale, ma
        count(ts) AS timed_rows,
        (epoch(max(file_modified)) - epoch(max(ts))) / 3600.0 AS delay_hours
 FROM p GROUP BY file_name"""
+
+PRODUCT_PRICE_CHANGES_SQL = """WITH d AS (
+  SELECT product_id, "date", min(price_per_unit) AS min_price, max(price_per_unit) AS max_price,
+         count(DISTINCT price_per_unit) AS prices
+  FROM staged_history GROUP BY product_id, "date"),
+n AS (SELECT *, lag("date") OVER w AS prev_date, lag(min_price) OVER w AS prev_min_price,
+             lag(max_price) OVER w AS prev_max_price
+      FROM d WINDOW w AS (PARTITION BY product_id ORDER BY "date"))
+SELECT product_id, "date", min_price, max_price, CAST(prices AS BIGINT) AS prices,
+       prev_date, prev_min_price, prev_max_price
+FROM n
+WHERE prices > 1 OR (prev_date IS NOT NULL AND (min_price <> prev_min_price OR max_price <> prev_max_price))"""

@@ -389,5 +389,9 @@ def channel_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.channel_day_gaps(_staged(spark, tables_dir))
 
 
+def product_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.product_price_changes(_staged(spark, tables_dir))
+
+
 def file_landing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.file_landing_delay(table(spark, tables_dir, "sale_rows"))

@@ -57,6 +57,7 @@ CASES = {
     "upsert_daily_reporting": (jobs.upsert_daily_reporting, sql.UPSERT_DAILY_REPORTING_SQL),
     "channel_day_gaps": (jobs.channel_day_gaps, sql.CHANNEL_DAY_GAPS_SQL),
     "file_landing_delay": (jobs.file_landing_delay, sql.FILE_LANDING_DELAY_SQL),
+    "product_price_changes": (jobs.product_price_changes, sql.PRODUCT_PRICE_CHANGES_SQL),
 }
 
 # Columns a job stamps with the time it runs, which no fixed statement can reproduce.
