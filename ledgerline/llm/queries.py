@@ -7,13 +7,24 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.decontamination import contaminated
 from ledgerline.llm.language import fit_language, predict_language
+from ledgerline.llm.licenses import scan_licenses
 from ledgerline.llm.mixing import mix_sources
+from ledgerline.llm.pages import main_text
 from ledgerline.llm.quality import BAR, fit_quality, quality_score
 from ledgerline.llm.shared import held_out
 from ledgerline.llm.simhash import near_duplicates
+from ledgerline.llm.topk import top_k
 from ledgerline.llm.toxicity import fit_toxicity, toxicity_score
+from ledgerline.llm.urls import ALLOW, BLOCK, Rule, filter_urls
 
 TOXIC = 0.5
+URL_RULES = [
+    Rule(ALLOW, "com"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +76,24 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a copy of a test item, exact or edited, with the item and the score."""
     return contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in every document, with how much of the notice is there and where."""
+    return scan_licenses(_table(spark, folder, "documents"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each page by its url: the listed rules first, then its host's reputation."""
+    return filter_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text(_table(spark, folder, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    vectors = _table(spark, folder, "embeddings")
+    return top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0))
