@@ -142,7 +142,7 @@ def contaminated(
     item_key: str = "item_id",
     n: int = 5,
     min_score: float = 0.7,
-    run: int = 3,
+    run: int = 2,
     block_items: int = 20_000,
 ) -> DataFrame:
     """One row per document and test item that it holds: key, item_key, score and end_word.
