@@ -90,24 +90,31 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(fp, component_id): the smallest `low` among the nodes reachable from each `fp` over the links.
 
-    Labels spread along the links and, so that long chains take few rounds, each node also takes the
-    label of the node its label came from. Every round is written to the checkpoint folder.
+    Each round, every node joins the neighbour that comes first in a random order, and the links are
+    redrawn between the nodes so joined. A dense group falls into one node at once, a long chain
+    shrinks by a share of its length, and it ends when no link is left. Every round is written to
+    the checkpoint folder.
     """
-    # Each link both ways, and a loop at each node by which it keeps hearing its own label.
-    ways = F.array(*[F.struct(F.col(x).alias("to"), F.col(y).alias("of")) for x in "ab" for y in "ab"])
-    heard_by = links.select(F.inline(ways)).distinct().checkpoint()
-    linked = heard_by.select(F.col("to").alias("fp")).distinct()
-    labels = nodes.join(linked, "fp").select("fp", F.struct("low", "fp").alias("best")).checkpoint()
-    while True:
-        heard = heard_by.join(labels, F.col("of") == F.col("fp"))
-        spread = heard.groupBy(F.col("to").alias("fp")).agg(F.min("best").alias("best"))
-        jumped = spread.alias("s").join(labels.alias("l"), F.col("s.best.fp") == F.col("l.fp"))
-        new = jumped.select(F.col("s.fp").alias("fp"), F.least("s.best", "l.best").alias("best")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("best", "old"), "fp").where(F.col("best") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    return nodes.join(labels, "fp", "left").select("fp", F.coalesce("best.low", "low").alias("component_id"))
+    links, roots, turn = links.select("a", "b").checkpoint(), None, 0
+    while not links.isEmpty():
+        ways = F.array(*[F.struct(F.col(x).alias("fp"), F.col(y).alias("other")) for x in "ab" for y in "ab"])
+        order = F.struct(F.xxhash64("other", F.lit(turn)).alias("place"), "other")
+        joined = links.select(F.inline(ways)).groupBy("fp").agg(F.min(order)["other"].alias("into")).checkpoint()
+        ends = [joined.select(F.col("fp").alias(x), F.col("into").alias(f"new_{x}")) for x in "ab"]
+        redrawn = links.join(ends[0], "a").join(ends[1], "b").where(F.col("new_a") != F.col("new_b"))
+        links = redrawn.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+        links = links.distinct().checkpoint()
+        if roots is None:
+            roots = joined.withColumnRenamed("into", "root")
+        else:
+            moved = roots.join(joined.withColumnRenamed("fp", "root"), "root", "left")
+            roots = moved.select("fp", F.coalesce("into", "root").alias("root")).checkpoint()
+        turn += 1
+    if roots is None:
+        return nodes.select("fp", F.col("low").alias("component_id"))
+    lowest = nodes.join(roots, "fp").groupBy("root").agg(F.min("low").alias("_low"))
+    found = roots.join(lowest, "root").select("fp", "_low")
+    return nodes.join(found, "fp", "left").select("fp", F.coalesce("_low", "low").alias("component_id"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", shingle: int = 4, max_bits: int = 4) -> DataFrame:
