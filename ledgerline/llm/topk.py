@@ -1,10 +1,10 @@
 """Exact top-k search by inner product over an impact-ordered index.
 
-Vectors are cut into blocks, and each block is indexed by component: the rows in order of the value
-they have there, in levels. For a query, a row's gain from a component is the higher, the nearer its
-value is to the end that suits the query's sign. Postings are read from the highest gains down, in
-all components at once. At any time, the gains read and the most that the unread ones can add bound
-every row's score. Reading stops once few rows can still be among the best; those are scored exactly.
+Vectors are cut into blocks, and each block is indexed by component: its postings are the rows in order
+of the whole number that they hold there. A posting's impact on a score is that number times the
+query's. Postings are read from the highest impacts down, positive or negative, in all components at
+once, and added up by row. What is still unread can change a score by no more than a known sum.
+Reading stops once that proves that few rows can be among the best; those are scored exactly.
 """
 
 from __future__ import annotations
@@ -16,7 +16,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LEVELS = 64
+# Reading first stops at this part of the highest impact, then each time at a part of that.
+FIRST_CUT, NEXT_CUT = 64, 2
+# One row in so many may be left to score exactly; that is cheaper than to read on.
+FEW = 10
 
 
 def scaled(vector: Column, scale: int) -> Column:
@@ -25,57 +28,41 @@ def scaled(vector: Column, scale: int) -> Column:
 
 
 class _Block:
-    """Rows of one block: in every component, ordered by value and cut into levels of equal width."""
+    """Rows of one block, and for every component its postings: the rows in order of their value."""
 
     def __init__(self, ids: np.ndarray, rows: np.ndarray) -> None:
         self.ids, self.rows = ids, rows
-        self.low, self.high = rows.min(0), rows.max(0)
-        self.step = np.maximum(1, -(-(self.high - self.low + 1) // LEVELS))
-        level = (rows - self.low) // self.step
-        self.order = np.argsort(level, axis=0, kind="stable").T.copy()  # rows by rising level
-        self.level = np.take_along_axis(level, self.order.T, 0).T.copy()
+        self.order = np.argsort(rows, axis=0, kind="stable").T.copy()
+        self.values = np.take_along_axis(rows.T, self.order, 1)
 
     def best(self, query: np.ndarray, k: int, skip: int) -> np.ndarray:
-        """Rows with the k best scores, ties to the smaller id; never the row with id skip."""
+        """Rows with the k best scores, ties to the smaller id; never a row with id skip."""
         n, dims = self.rows.shape
         weight = np.abs(query)
-        worst = np.where(query >= 0, self.low, self.high) * query  # least a component can add
-        # Most that a row at a place of the order can gain above that, for reading from the best end.
-        span = self.high - self.low
-        limit = max(4 * k, n // 50)
-        part = 0.25
+        allowed = self.ids != skip
+        k = min(k, int(allowed.sum()))
+        if not k:
+            return np.empty((0, 2), np.int64)
+        partial = np.zeros(n, np.int64)
+        low, high = [0] * dims, [n] * dims  # the postings of a component that are still unread
+        least = int((np.abs(self.values[:, [0, -1]]).max(1) * weight).max()) // FIRST_CUT
         while True:
-            count = min(n, int(n * part))
-            unread, places, gains = 0, [], []
-            # The same least gain for all components ends reading: highest impacts come first.
-            top = weight * span
-            floor = np.partition(top, dims // 2)[dims // 2] * (1 - part) if part < 1 else -1
+            unread = 0
             for d in np.flatnonzero(weight).tolist():
-                w, s = int(weight[d]), int(self.step[d])
-                level = self.level[d]
-                if query[d] > 0:  # gain of a level: up to its upper end
-                    cut = int(np.searchsorted(level, floor / (w * s), "left"))
-                    read, own = self.order[d, cut:], np.minimum((level[cut:] + 1) * s - 1, span[d]) * w
-                    rest = min((int(level[cut - 1]) + 1) * s - 1, int(span[d])) * w if cut else 0
-                else:
-                    cut = int(np.searchsorted(level, (span[d] - floor / w) / s, "right"))
-                    read, own = self.order[d, :cut], (span[d] - level[:cut] * s) * w
-                    rest = (int(span[d]) - int(level[cut]) * s) * w if cut < n else 0
-                unread += rest
-                places.append(read)
-                gains.append(own - rest)
-            most = np.full(n, float(unread + worst.sum()))
-            if places:
-                most += np.bincount(np.concatenate(places), np.concatenate(gains), n)
-            most[self.ids == skip] = -np.inf
+                values, order = self.values[d], self.order[d]
+                edge = least // int(weight[d])
+                a, b = np.searchsorted(values, -edge, "left"), np.searchsorted(values, edge, "right")
+                for start, end in ((low[d], a), (b, high[d])):
+                    partial[order[start:end]] += values[start:end] * query[d]
+                low[d], high[d] = a, b
+                unread += edge * int(weight[d])
             # The k rows that look best give a score that any other member must reach.
-            seeds = np.argpartition(-most, min(k, n) - 1)[:k]
-            seeds = seeds[most[seeds] > -np.inf]
-            bar = (self.rows[seeds] @ query).min() if len(seeds) == k else -np.inf
-            possible = np.flatnonzero((most >= bar) & (most > -np.inf))
-            if len(possible) <= limit or count == n:
+            looks = np.where(allowed, partial, np.iinfo(np.int64).min // 2)
+            seeds = np.argpartition(-looks, k - 1)[:k]
+            possible = np.flatnonzero(looks + unread >= (self.rows[seeds] @ query).min())
+            if not least or len(possible) <= max(4 * k, n // FEW):
                 break
-            part = min(1.0, part * 2)
+            least //= NEXT_CUT
         scores = self.rows[possible] @ query
         first = np.lexsort((self.ids[possible], -scores))[:k]
         return np.stack([self.ids[possible][first], scores[first]], 1)
