@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from ledgerline.schemas import MISSING_TOKENS
 
 # M/d/yyyy H:mm, month first, 1-2 digit month, day and hour, 2-digit minute.
-MONTH_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+MONTH_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 # yyyy-MM-dd HH:mm:ss.
-ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 # A plain decimal: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # White space that a right-trim removes, Unicode spaces such as U+00A0 included.
 TRAILING_SPACE_PATTERN = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$"
 # Leading or trailing white space of a key, U+00A0 included.
@@ -53,7 +53,7 @@ def _month_first_ts(text: Column) -> Column:
         return _group(text, MONTH_FIRST_PATTERN, i)
 
     return F.when(
-        text.rlike(MONTH_FIRST_PATTERN),
+        text.rlike(MONTH_FIRST_PATTERN) & (part(3) > 0),
         F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0)),
     )
 
@@ -64,13 +64,13 @@ def _iso_ts(text: Column) -> Column:
 
     # make_timestamp reads second 60 as the next minute; a written time never has it.
     return F.when(
-        text.rlike(ISO_PATTERN) & (part(6) < 60),
+        text.rlike(ISO_PATTERN) & (part(1) > 0) & (part(6) < 60),
         F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
     )
 
 
 def parse_timestamp(c: Column | str) -> Column:
-    """Sale time as timestamp_ntz, or null when the text is missing or names no real time."""
+    """Sale time as timestamp_ntz, or null when the text is missing or names no real time (year 0 has none)."""
     text = null_if_missing(c)
     return F.coalesce(_month_first_ts(text), _iso_ts(text))
 
@@ -87,9 +87,10 @@ def timestamp_format(c: Column | str) -> Column:
 
 
 def parse_decimal(c: Column | str) -> Column:
-    """A plain decimal text as double, or null.  inf, NaN, '$5.00', '1,200.00', 'two' give null."""
+    """A plain decimal text as double, or null.  inf, NaN, '$5.00', '1,200.00', 'two' and '1e999' give null."""
     text = null_if_missing(c)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    number = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
 def strip_comment(c: Column | str) -> Column:

@@ -1,9 +1,9 @@
 """Next-day unit forecasts per channel from the staged daily history.
 
-For each exact channel, its daily units over the last ``window_days`` staged days are fitted
+For each exact channel, its daily units over all staged days are fitted
 with an ordinary least-squares line (day offset against units) using Spark's regr_*
 aggregates; the forecast is that line one day after the latest staged day, floored at zero.
-A channel with a single day in the window forecasts that day's units.  The work is two
+A channel with a single day forecasts that day's units.  The work is two
 aggregates: one per (channel, day), then one per channel over those daily rows.
 """
 
@@ -15,14 +15,11 @@ from pyspark.sql import functions as F
 from ledgerline.operators.reports import latest_date
 
 
-def forecast_channel_units(staged: DataFrame, window_days: int = 28) -> DataFrame:
+def forecast_channel_units(staged: DataFrame) -> DataFrame:
     """channel, forecast_date, forecast_units, days_used, slope, mean_units."""
     last = latest_date(staged)
-    if last is None:
-        rows, last_col = staged.where(F.lit(False)), F.lit(None).cast("date")
-    else:
-        rows, last_col = staged.where(F.col("date") > F.date_sub(F.lit(last), window_days)), F.lit(last)
-    daily = rows.groupBy("channel", "date").agg(F.sum("quantity").cast("double").alias("units"))
+    last_col = F.lit(last).cast("date")
+    daily = staged.groupBy("channel", "date").agg(F.sum("quantity").cast("double").alias("units"))
     fitted = daily.withColumn("x", F.datediff("date", last_col).cast("double")).groupBy("channel").agg(
         F.count(F.lit(1)).alias("days_used"),
         F.regr_slope("units", "x").alias("slope"),

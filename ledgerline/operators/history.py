@@ -7,6 +7,8 @@ group of copies holding a large share of the rows never gathers in one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,12 @@ STAGED_CONTENT = [
 ]
 
 
+# Above every row id, so that a load time times this plus an id sorts by time, then id.
+ID_RANGE = Decimal(10**19)
+# Stands for an unknown load time, which counts as the earliest.
+NO_LOAD_TIME = -(10**17)
+
+
 def late_rows(df: DataFrame, extra: list[str]) -> DataFrame:
     """Rows dated before the latest date of their own source_file, with days_late."""
     rows = df.where(F.col("source_file").isNotNull())
@@ -43,24 +51,34 @@ def staged_late_rows(staged: DataFrame) -> DataFrame:
 
 
 def _first_loads(staged: DataFrame) -> DataFrame:
-    """One row per equal content (nulls equal) with the earliest-loaded row's created_at and id.
+    """One row per equal content (nulls equal): first_id and first_created_at of the earliest load, and copies.
 
-    A hash aggregate, combined map-side: however many copies of one sale were loaded, each
-    task sends one row for it across the shuffle.
+    Load time and id are packed into one decimal, whose minimum Spark keeps in a hash aggregate
+    combined map-side.  However many copies of one sale were loaded, each task sends one row for it.
     """
-    return staged.groupBy(*STAGED_CONTENT).agg(F.min(F.struct("created_at", "id")).alias("_first"))
+    loaded = F.coalesce(F.unix_micros("created_at"), F.lit(NO_LOAD_TIME))
+    packed = loaded.cast("decimal(18,0)") * F.lit(ID_RANGE) + F.col("id").cast("decimal(19,0)")
+    first = staged.groupBy(*STAGED_CONTENT).agg(
+        F.min(packed.cast("decimal(38,0)")).alias("_first"), F.count(F.lit(1)).alias("copies")
+    )
+    loaded = F.floor(F.col("_first") / F.lit(ID_RANGE)).cast("long")
+    return first.select(
+        *STAGED_CONTENT,
+        F.pmod("_first", F.lit(ID_RANGE)).cast("long").alias("first_id"),
+        F.timestamp_micros(F.nullif(loaded, F.lit(NO_LOAD_TIME))).alias("first_created_at"),
+        "copies",
+    )
 
 
 def staging_rerun_repeats(staged: DataFrame) -> DataFrame:
     """Rows a repeated run loaded again: id and the id of the row that is kept.
 
     The rows are joined back to the per-content first load on null-safe equality.  The
-    aggregate side has one row per content, so adaptive execution can split a partition that
+    aggregate side has one row per repeated content, so adaptive execution can split a partition that
     a heavily repeated sale makes large and copy the matching aggregate rows to each split.
     """
-    first = _first_loads(staged).select(
-        *[F.col(c).alias(f"_f_{c}") for c in STAGED_CONTENT], F.col("_first.id").alias("first_id")
-    )
+    repeated = _first_loads(staged).where(F.col("copies") > 1)
+    first = repeated.select(*[F.col(c).alias(f"_f_{c}") for c in STAGED_CONTENT], "first_id")
     same = [staged[c].eqNullSafe(first[f"_f_{c}"]) for c in STAGED_CONTENT]
     cond = same[0]
     for c in same[1:]:
@@ -75,7 +93,7 @@ def staging_repair(staged: DataFrame) -> DataFrame:
     no join back to the rows is needed.
     """
     kept = _first_loads(staged)
-    picked = {"id": F.col("_first.id"), "created_at": F.col("_first.created_at")}
+    picked = {"id": F.col("first_id"), "created_at": F.col("first_created_at")}
     return kept.select(*[picked.get(c, F.col(c)).alias(c) for c in staged.columns])
 
 

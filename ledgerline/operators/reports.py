@@ -194,3 +194,12 @@ def store_daily_sales(clean: DataFrame) -> DataFrame:
             F.sum("total_revenue").cast("double").alias("total_revenue"),
         )
     )
+
+
+def most_sold_products(staged: DataFrame, k: int = 20) -> DataFrame:
+    """The k products with most units over all days, ties to the smaller code.
+
+    Units are summed within each task first, so a product with a tenth of all sales costs no more.
+    """
+    units = staged.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("total_sales"))
+    return units.orderBy(F.desc("total_sales"), "product_id").limit(k)

@@ -23,8 +23,8 @@ from ledgerline.operators.reports import (
     resolve_day,
     top_products,
 )
-from ledgerline.sources.landing import Ingest, ingest_lines
-from ledgerline.sources.store import CSV_OPTIONS, SalesStore, clustered_by
+from ledgerline.sources.landing import Ingest, any_file_loads, ingest_lines
+from ledgerline.sources.store import SalesStore
 
 REPORT_COLUMNS = ["date", "channel", "total_sales", "total_revenue"]
 
@@ -71,7 +71,7 @@ def generate_reports(
     daily = daily_channel_sales(staged, day)
     top = top_products(product_sales(staged, day))
     stamp = day.isoformat()
-    daily_path = store.write_report(daily, f"daily_sales_{stamp}", [F.col("date"), F.col("channel")])
+    daily_path = f"{store.write_daily_reports(daily)}/day={stamp}"
     top_path = store.write_report(
         top, f"top5_products_{stamp}", [F.col("total_sales").desc(), F.col("total_revenue").desc(), F.col("product_id")]
     )
@@ -109,11 +109,12 @@ def run_batch(
 def run_landing(store: SalesStore, lines: DataFrame, run_ts: dt.datetime | None = None) -> RunResult | None:
     """A full run starting from landing lines: ingest (skipping bad files), then run_batch.
 
-    Returns None when no file loads: the run stops before writing anything.
+    Returns None when no file loads: the run stops before writing anything.  Fails when a required
+    column is absent from every file that loads.
     """
     ingest: Ingest = ingest_lines(lines, keep_position=True)
     skipped = ingest.files.where(~F.col("loaded")).select("file_name", "reason")
-    if ingest.rows.isEmpty():
+    if not any_file_loads(ingest.layouts):
         return None
     batch = ingest.rows.withColumnRenamed("_source_file", "source_file")
     return run_batch(store, batch, run_ts, skipped_files=skipped)
@@ -126,16 +127,10 @@ def report_or_empty(spark: SparkSession, result: RunResult | None) -> DataFrame:
 
 
 def backfill_reports(store: SalesStore, run_ts: dt.datetime | None = None, staged: DataFrame | None = None) -> DataFrame:
-    """Every staged day's channel report in one job: one report folder per day, all days upserted."""
+    """Every staged day's channel report in one job: written as day reports are, all days upserted."""
     staged = store.staging() if staged is None else staged
     daily = store.materialize(backfill_daily(staged), "backfill_daily")
-    (
-        clustered_by(daily, "date")
-        .write.mode("overwrite")
-        .options(**CSV_OPTIONS)
-        .partitionBy("date")
-        .csv(f"{store.reports_dir}/daily_sales_by_date")
-    )
+    store.write_daily_reports(daily)
     store.upsert_reporting(daily, run_ts)
     return daily.select(*REPORT_COLUMNS)
 

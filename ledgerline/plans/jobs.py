@@ -3,8 +3,8 @@
 The folder holds the landed rows (``sale_rows``), the raw landing lines (``landing_lines``),
 the staging history (``staged_history``) and the reporting table (``reporting_daily``) as
 Parquet.  Jobs that write (rejects, staging, reports, reporting) work on a store created in a
-fresh folder under the session's shared work root, started from the given history, so the
-given tables are never modified.
+fresh folder under the session's shared work root.  It reads the given history in place and writes
+only new rows, so the given tables are neither modified nor copied.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from ledgerline.operators import batch_checks as checks
 from ledgerline.operators import history, reports
 from ledgerline.operators.cleaning import CleanRun, batch_from_sale_rows
 from ledgerline.operators.forecast import forecast_channel_units as _forecast
-from ledgerline.operators.sketches import approx_top_products as _approx_top
 from ledgerline.plans.etl import (
     backfill_reports,
     generate_reports,
@@ -167,7 +166,7 @@ def _log_skipped(skipped: DataFrame) -> None:
 def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of every loadable landing file, columns aligned by header name, tagged with the file."""
     ingest = landing.ingest_lines(_lines(spark, tables_dir))
-    landing.require_some_file_has(ingest.rows, ingest.layouts)
+    landing.any_file_loads(ingest.layouts)
     _log_skipped(ingest.files.where(~F.col("loaded")))
     return ingest.rows
 
@@ -190,6 +189,7 @@ def files_missing_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest = landing.ingest_lines(_lines(spark, tables_dir), keep_position=True)
+    landing.any_file_loads(ingest.layouts)
     return CleanRun(ingest.rows.withColumnRenamed("_source_file", "source_file")).clean
 
 
@@ -362,7 +362,7 @@ def approx_daily_distinct_products(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    return _approx_top(_staged(spark, tables_dir), k)
+    return reports.most_sold_products(_staged(spark, tables_dir), k)
 
 
 def latest_staged_day(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,10 +13,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streaming deduplication keeps one key per recent landed row; RocksDB holds that state
-    # off the JVM heap and checkpoints it incrementally.
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -31,15 +27,17 @@ def build_session(master: str | None = None, app_name: str = "ledgerline", **con
 
 
 def shared_work_root(spark: SparkSession) -> str:
-    """The folder run outputs go under: the cluster's checkpoint folder, else the warehouse folder.
+    """The folder run outputs go under: the session's checkpoint folder, which all executors share.
 
-    Both are shared storage on a cluster; nothing is written to a machine-local temporary folder.
+    A local session without one is given a folder beside its warehouse, since it has one machine.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

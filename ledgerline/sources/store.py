@@ -1,18 +1,16 @@
 """The staging and reporting tables, and the files a run writes.
 
-Both tables are Parquet folders: staging partitioned by ``date``, reporting by ``report_date``.
-Reads use explicit schemas, so filters on the partition column prune folders and the
-remaining filters are pushed into the Parquet scan.
-
-* Staging is append-only (``append_staging``); ``replace_batch`` is the rerun-safe load that
-  rewrites only the day partitions holding rows of the batch's files.
-* Reporting is kept unique on (report_date, channel) by ``upsert_reporting``: the touched day
-  partitions are rebuilt (old rows of other channels carried over, new rows replacing equal
-  keys) and swapped in with a dynamic partition overwrite, which commits all partitions at job
-  end or none.  One writer at a time is assumed.
-
-Every intermediate that is read from a table and then written back to it is first written
-to the run's own folder, which cuts its lineage from the table being replaced.
+Staging is a Parquet folder partitioned by ``date``. Reads use an explicit schema, so filters on the
+date prune folders and the remaining filters are pushed into the Parquet scan.
+
+* A store may start from a read-only ``history`` of earlier loads. It is read where it is and never
+  copied; ``staging()`` returns its rows beside the store's own.
+* Staging is append-only (``append_staging``). ``replace_batch`` is the rerun-safe load: it rewrites
+  the store's own days that hold rows of the batch's files, and hides those files in the history.
+  A load that stops half way is completed by running it again.
+* Reporting is a log of merges. ``upsert_reporting`` writes the new figures to a folder of their own,
+  which counts once Spark has marked it finished; a key's latest figures are the table's. Nothing is
+  deleted, so a merge that stops half way leaves the table as it was. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -23,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerline.schemas import (
     CHANNEL_MAX_CHARS,
@@ -35,9 +34,7 @@ from ledgerline.schemas import (
     STAGING_SCHEMA,
 )
 
-# Up to this many distinct file names, a batch's files are filtered on as literals (pushed to
-# the Parquet scan, whose statistics skip row groups of other runs); beyond it by a semi join.
-FILE_NAME_LITERAL_LIMIT = 2000
+MERGE_SCHEMA = StructType([*REPORTING_SCHEMA.fields, StructField("merge", LongType())])
 
 # CSV writer options that keep padded keys and render zone-less times plainly.
 CSV_OPTIONS = {
@@ -122,6 +119,7 @@ class SalesStore:
 
     spark: SparkSession
     root: str
+    history: DataFrame | None = None  # staged rows of earlier loads, only read
 
     @property
     def staging_path(self) -> str:
@@ -131,6 +129,11 @@ class SalesStore:
     def reporting_path(self) -> str:
         return f"{self.root}/reporting"
 
+    @property
+    def replaced_path(self) -> str:
+        """Names of the files whose rows in the history no longer count."""
+        return f"{self.root}/replaced_files"
+
     @property
     def rejects_dir(self) -> str:
         return f"{self.root}/rejects"
@@ -160,29 +163,50 @@ class SalesStore:
 
     def ensure_tables(self) -> None:
         """Create both tables if absent; existing data is left untouched."""
-        empty_staging = self.spark.createDataFrame([], STAGING_SCHEMA)
-        empty_reporting = self.spark.createDataFrame([], REPORTING_SCHEMA)
         if not path_exists(self.spark, self.staging_path):
-            empty_staging.write.mode("errorifexists").partitionBy("date").parquet(self.staging_path)
-        if not path_exists(self.spark, self.reporting_path):
-            empty_reporting.write.mode("errorifexists").partitionBy("report_date").parquet(self.reporting_path)
+            empty = self.spark.createDataFrame([], STAGING_SCHEMA)
+            empty.write.mode("errorifexists").partitionBy("date").parquet(self.staging_path)
+        if not self._merges("/_SUCCESS"):
+            self._write_merge(self.spark.createDataFrame([], REPORTING_SCHEMA))
 
-    def staging(self) -> DataFrame:
+    def _loaded(self) -> DataFrame:
+        """The staged rows that this store has loaded itself."""
         return self.spark.read.schema(STAGING_SCHEMA).parquet(self.staging_path).select(*STAGING_COLUMNS)
 
+    def staging(self) -> DataFrame:
+        if self.history is None:
+            return self._loaded()
+        old = self.history.select(*[F.col(c).cast(STAGING_SCHEMA[c].dataType) for c in STAGING_COLUMNS])
+        if path_exists(self.spark, self.replaced_path):
+            replaced = self.spark.read.schema("source_file string").parquet(self.replaced_path)
+            old = old.join(replaced, "source_file", "left_anti").select(*STAGING_COLUMNS)
+        return old.unionByName(self._loaded())
+
+    def _merges(self, inside: str = "") -> list[str]:
+        """Names of the merge folders that hold the given file; a finished merge holds _SUCCESS."""
+        fs, pattern = _hadoop_path(self.spark, f"{self.reporting_path}/merge=*{inside}")
+        found = [f.getPath() for f in fs.globStatus(pattern) or []]
+        return [(p.getParent() if inside else p).getName() for p in found]
+
+    def _write_merge(self, rows: DataFrame) -> DataFrame:
+        number = 1 + max((int(m.split("=")[1]) for m in self._merges()), default=0)
+        path = f"{self.reporting_path}/merge={number}"
+        rows.repartition(1).write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(REPORTING_SCHEMA).parquet(path)
+
     def reporting(self) -> DataFrame:
-        return self.spark.read.schema(REPORTING_SCHEMA).parquet(self.reporting_path).select(*REPORTING_COLUMNS)
+        """The latest figures of every key; the table has one row per day and channel, so it stays small."""
+        paths = [f"{self.reporting_path}/{m}" for m in self._merges("/_SUCCESS")]
+        merges = self.spark.read.schema(MERGE_SCHEMA).option("basePath", self.reporting_path).parquet(*paths)
+        figures = [c for c in REPORTING_COLUMNS if c not in REPORTING_KEY]
+        latest = merges.groupBy(*REPORTING_KEY).agg(F.max_by(F.struct(*figures), "merge").alias("_latest"))
+        return latest.select(*REPORTING_KEY, *[F.col(f"_latest.{c}").alias(c) for c in figures])
 
     def seed(self, staged: DataFrame | None = None, reporting: DataFrame | None = None) -> "SalesStore":
-        """Start the tables from existing history (e.g. a snapshot of an earlier deployment)."""
-        if staged is not None:
-            rows = staged.select(*[F.col(c).cast(STAGING_SCHEMA[c].dataType) for c in STAGING_COLUMNS])
-            clustered_by(rows, "date").write.mode("errorifexists").partitionBy("date").parquet(self.staging_path)
+        """Start from what earlier runs left: staged rows are read where they are, reporting is copied."""
+        self.history = staged
         if reporting is not None:
-            rows = reporting.select(*[F.col(c).cast(REPORTING_SCHEMA[c].dataType) for c in REPORTING_COLUMNS])
-            clustered_by(rows, "report_date").write.mode("errorifexists").partitionBy("report_date").parquet(
-                self.reporting_path
-            )
+            self._write_merge(reporting.select(*[F.col(c).cast(REPORTING_SCHEMA[c].dataType) for c in REPORTING_COLUMNS]))
         self.ensure_tables()
         return self
 
@@ -204,24 +228,15 @@ class SalesStore:
     def replace_batch(self, clean: DataFrame, files: DataFrame, run_ts: dt.datetime | None = None) -> int:
         """Rerun-safe load: staged rows from the batch's files are replaced by the batch.
 
-        Only day partitions that hold rows of those files, or rows of the batch, are rewritten.
-        files has one column, source_file, with the batch's file names.  A batch of at most
-        FILE_NAME_LITERAL_LIMIT files is matched by a literal filter that reaches the scan;
-        a larger one by a semi join, so the names never have to fit on the driver.
+        Of the store's own days, only those with rows of those files or of the batch are rewritten.
+        files has one column, source_file, with the batch's file names.
         """
         new = self.materialize(_enforce(conform_staging_types(clean, _ts(run_ts))), "batch")
-        names = files.select(F.col("source_file")).where(F.col("source_file").isNotNull()).distinct()
-        old = self.staging()
-        listed = [r[0] for r in names.limit(FILE_NAME_LITERAL_LIMIT + 1).collect()]
-        if len(listed) <= FILE_NAME_LITERAL_LIMIT:
-            of_batch = F.col("source_file").isin(listed) if listed else F.lit(False)
-            batch_rows = old.where(of_batch)
-            other_rows = old.where(F.col("source_file").isNull() | ~of_batch)
-        else:
-            batch_rows = old.join(names, "source_file", "left_semi")
-            other_rows = old.join(names, "source_file", "left_anti")
-        touched = _days(batch_rows.select("date").unionByName(new.select("date")), "date")
-        keep = other_rows.where(F.col("date").isin(touched))
+        names = files.select("source_file").where(F.col("source_file").isNotNull()).distinct()
+        names = self.materialize(names, "batch_files")
+        old = self._loaded()
+        touched = _days(old.join(names, "source_file", "left_semi").select("date").unionByName(new.select("date")), "date")
+        keep = old.where(F.col("date").isin(touched)).join(names, "source_file", "left_anti")
         merged = self.materialize(keep.select(*STAGING_COLUMNS).unionByName(new), "restage")
         emptied = set(touched) - set(_days(merged, "date"))
         (
@@ -233,6 +248,8 @@ class SalesStore:
         )
         for day in sorted(emptied):
             self._empty_staging_day(day)
+        if self.history is not None:
+            names.write.mode("append").parquet(self.replaced_path)
         return new.count()
 
     def _empty_staging_day(self, day: dt.date) -> None:
@@ -261,18 +278,7 @@ class SalesStore:
             F.col("total_revenue").cast("decimal(18,2)").alias("total_revenue"),
             _ts(run_ts).cast("timestamp").alias("updated_at"),
         )
-        new = self.materialize(new, "upsert")
-        old = self.reporting().where(F.col("report_date").isin(_days(new, "report_date")))
-        merged = old.join(new.select(*REPORTING_KEY), REPORTING_KEY, "left_anti").unionByName(new)
-        merged = self.materialize(merged, "reporting")
-        (
-            clustered_by(merged, "report_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("report_date")
-            .parquet(self.reporting_path)
-        )
-        return new
+        return self._write_merge(new)
 
     # ----- files -----
 
@@ -296,7 +302,16 @@ class SalesStore:
     def write_report(self, report: DataFrame, name: str, order: list[Column]) -> str:
         """Write one small report as a single ordered CSV part, replacing that report's earlier output."""
         path = f"{self.reports_dir}/{name}"
-        report.orderBy(*order).coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        rows = report.repartition(1).sortWithinPartitions(*order)
+        rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        return path
+
+    def write_daily_reports(self, daily: DataFrame) -> str:
+        """Write channel reports as one ordered CSV part per day, replacing those days' earlier reports."""
+        path = f"{self.reports_dir}/daily_sales"
+        rows = daily.withColumn("day", F.col("date")).repartition("day").sortWithinPartitions("day", "channel")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
+        writer.options(**CSV_OPTIONS).csv(path)
         return path
 
 

@@ -1,16 +1,10 @@
 """Streaming jobs over landed rows and landing lines.
 
-The row pipeline has two layers:
-
-* ``start_classified`` parses every landed row, drops repeats and flags the rows that break a
-  rule, writing them to a Parquet file sink.  Repeats are dropped by Spark's streaming
-  deduplication, keyed on the parsed row plus the time its file landed; a watermark on that
-  time lets the state of a file go once newer files have arrived, so the state holds only
-  recent files however long the stream runs.  The file sink commits each micro-batch once
-  through its metadata log, so a restarted query neither loses nor repeats a row.
-* ``start_hourly_totals`` reads that sink as a stream and keeps hourly per-channel units and
-  revenue of the valid rows, with a watermark on the sale time so that hours older than the
-  allowed lateness leave the state.
+``start_classified`` parses every landed row, drops repeats and flags the rows that break a rule.
+A repeat may arrive at any time: each micro-batch is compared with what the sink already holds of
+its files, so no row is dropped for being late and no state grows in memory.  With an hourly sink,
+it also adds up the units and revenue of each micro-batch's new valid rows per hour and channel.
+The event-time watermark of those hours only marks them as settled.
 
 ``start_file_row_counts`` counts every landed row per file (repeats included), and
 ``start_landing_ingest`` runs the full cleaning and loading job on each micro-batch of landing
@@ -25,6 +19,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,12 +29,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     BooleanType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
     StructType,
     TimestampNTZType,
-    TimestampType,
 )
 
 from ledgerline.operators.cleaning import CleanRun, invalid_mask, landed_batch, parse_fields
@@ -46,47 +42,43 @@ from ledgerline.operators.reports import latest_date
 from ledgerline.plans.etl import generate_reports
 from ledgerline.schemas import PARSED_COLUMNS, PARSED_SCHEMA, REPORTING_COLUMNS
 from ledgerline.sources.landing import ingest_lines
-from ledgerline.sources.store import SalesStore, make_dirs
+from ledgerline.sources.store import SalesStore, clustered_by, make_dirs
 from ledgerline.streaming.sources import number_csv_lines
 
 # Process everything available, then stop; a scheduler restarts the query for the next files.
 AVAILABLE_NOW = {"availableNow": True}
 
-# How far a landed file may arrive out of landing-time order and still be deduplicated.
-FILE_LATENESS = "1 hour"
+# How long after an hour its sales may be expected; an hour further behind the newest sale is settled.
+SALE_LATENESS = "14 days"
 
-# How late a sale may reach the stream, behind the newest sale seen, and still count in its
-# hour.  Late deliveries run to two weeks and replayed files copy sales of any earlier day;
-# the hourly state holds one row per hour and channel, so keeping a year of hours open costs
-# little and drops no replayed sale of the past year.  Spark reports any row it still drops
-# (see ``rows_dropped_by_watermark``).
-SALE_LATENESS = "366 days"
+# The classified sink deals files over so many folders, so that a batch reads only those of its files.
+FILE_GROUPS = 256
 
 CLASSIFIED_SCHEMA = StructType(
     PARSED_SCHEMA.fields
-    + [StructField("file_modified", TimestampType()), StructField("rejected", BooleanType())]
+    + [
+        StructField("rejected", BooleanType()),
+        StructField("batch_id", LongType()),
+        StructField("file_group", IntegerType()),
+    ]
 )
 
 FILE_ROWS_SCHEMA = StructType([StructField("file_name", StringType()), StructField("rows", LongType())])
 
-HOURLY_COLUMNS = ["hour_start", "hour_end", "channel", "units", "revenue", "rows"]
 HOURLY_SCHEMA = StructType(
     [
         StructField("hour_start", TimestampNTZType()),
-        StructField("hour_end", TimestampNTZType()),
         StructField("channel", StringType()),
         StructField("units", DoubleType()),
         StructField("revenue", DoubleType()),
         StructField("rows", LongType()),
-        StructField("batch_id", LongType()),
     ]
 )
 
 
-def _start(stream: DataFrame, checkpoint: str, trigger: dict | None, output_mode: str = "append"):
+def _start(stream: DataFrame, checkpoint: str, trigger: dict | None):
     return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
     )
 
@@ -99,33 +91,52 @@ def _plain_zero(c: str) -> Column:
 # ----- parsed, deduplicated, flagged rows -----
 
 
-def classified_rows(rows: DataFrame, file_lateness: str = FILE_LATENESS) -> DataFrame:
-    """Landed rows (file_name, file_modified, sale fields as text) parsed, deduplicated and flagged.
+def classified_rows(rows: DataFrame) -> DataFrame:
+    """Landed rows (file_name, sale fields as text) parsed, deduplicated and flagged.
 
-    Two rows are one sale when their file and parsed fields are equal, missing equal to
-    missing; every copy of a row carries its file's landing time, so adding that time to the
-    key changes nothing but lets the watermark retire old files.
+    Two rows are one sale when their file and parsed fields are equal, missing equal to missing,
+    whenever they landed.
     """
-    batch = landed_batch(rows, source_col="file_name", carry=("file_modified",))
-    parsed = parse_fields(batch).withColumns({c: _plain_zero(c) for c in ("quantity", "price_per_unit")})
-    deduped = parsed.withWatermark("file_modified", file_lateness).dropDuplicates([*PARSED_COLUMNS, "file_modified"])
-    return deduped.withColumn("rejected", invalid_mask())
+    parsed = parse_fields(landed_batch(rows, source_col="file_name"))
+    plain = parsed.withColumns({c: _plain_zero(c) for c in ("quantity", "price_per_unit")})
+    return plain.dropDuplicates(PARSED_COLUMNS).withColumn("rejected", invalid_mask())
+
+
+def _file_group(name: str) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(FILE_GROUPS)).cast("int")
 
 
 def start_classified(
-    rows: DataFrame,
-    sink: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    file_lateness: str = FILE_LATENESS,
+    rows: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None, hourly_sink: str | None = None
 ) -> StreamingQuery:
-    """Write the classified rows of a landed-row stream to a Parquet file sink."""
-    stream = classified_rows(rows, file_lateness).select(*CLASSIFIED_SCHEMA.fieldNames())
-    return _start(stream, checkpoint, trigger).format("parquet").option("path", sink).start()
+    """Write the classified rows of a landed-row stream, each once, to a Parquet folder per batch id.
+
+    A retried batch replaces its own folder and leaves it out of the comparison, so it writes the
+    same rows again.
+    """
+    spark = rows.sparkSession
+    for folder in filter(None, (sink, hourly_sink)):
+        make_dirs(spark, folder)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # At most FILE_GROUPS values, which prune the folders that are read.
+        groups = [r[0] for r in batch.select(_file_group("file_name")).distinct().collect()]
+        stored = classified(spark, sink).where((F.col("batch_id") != batch_id) & F.col("file_group").isin(groups))
+        found = classified_rows(batch)
+        same = reduce(and_, [found[c].eqNullSafe(stored[c]) for c in PARSED_COLUMNS])
+        fresh = found.join(stored, same, "left_anti").withColumn("file_group", _file_group("source_file"))
+        path = f"{sink}/batch_id={batch_id}"
+        writer = clustered_by(fresh, "file_group").write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("file_group").parquet(path)
+        if hourly_sink:
+            written = classified(spark, sink).where((F.col("batch_id") == batch_id) & ~F.col("rejected"))
+            hourly_sums(written).write.mode("overwrite").parquet(f"{hourly_sink}/batch_id={batch_id}")
+
+    return _start(rows, checkpoint, trigger).foreachBatch(write).start()
 
 
 def classified(spark: SparkSession, sink: str) -> DataFrame:
-    """Everything the classified sink has committed."""
+    """Everything the classified sink holds."""
     return spark.read.schema(CLASSIFIED_SCHEMA).parquet(sink)
 
 
@@ -173,78 +184,38 @@ def file_counts(spark: SparkSession, classified_sink: str, counts_sink: str) ->
 # ----- hourly channel totals -----
 
 
-def _utc_instant(ntz: str) -> Column:
-    """A zone-less time as the instant it names in UTC, whatever the session time zone."""
-    c = F.col(ntz)
-    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c), F.lit("UTC"))
+def hourly_sums(valid: DataFrame) -> DataFrame:
+    """Units, revenue and rows of valid sale rows per hour and channel."""
+    return valid.groupBy(F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("hour_start"), "channel").agg(
+        F.sum("quantity").alias("units"),
+        F.sum(F.col("quantity") * F.col("price_per_unit")).alias("revenue"),
+        F.count(F.lit(1)).alias("rows"),
+    )
 
 
-def hourly_channel_totals(valid: DataFrame, sale_lateness: str = SALE_LATENESS) -> DataFrame:
-    """Units, revenue and rows of valid sale rows per hour and channel, with an event-time watermark.
+def hourly_totals(spark: SparkSession, sink: str, sale_lateness: str = SALE_LATENESS) -> DataFrame:
+    """Totals of every hour and channel the stream has seen, late sales included.
 
-    The watermark runs on the sale time as a UTC instant; the hour is also kept as the
-    zone-less hour of the sale, which the instant's hour window determines.
+    ``settled`` marks hours behind the watermark, which is sale_lateness before the newest hour.
     """
-    event = valid.withColumn("_event", _utc_instant("timestamp")).withWatermark("_event", sale_lateness)
+    sums = spark.read.schema(HOURLY_SCHEMA).parquet(sink)
+    newest = F.lit(sums.agg(F.max("hour_start")).first()[0]).cast("timestamp_ntz")
+    hour_end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
     return (
-        event.groupBy(F.window("_event", "1 hour"), F.date_trunc("hour", "timestamp").alias("hour_start"), "channel")
-        .agg(
-            F.sum("quantity").alias("units"),
-            F.sum(F.col("quantity") * F.col("price_per_unit")).alias("revenue"),
-            F.count(F.lit(1)).alias("rows"),
-        )
+        sums.groupBy("hour_start", "channel")
+        .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.sum("rows").alias("rows"))
         .select(
             "hour_start",
-            (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_end"),
+            hour_end.alias("hour_end"),
             "channel",
             "units",
             "revenue",
             "rows",
+            (hour_end <= newest - F.expr(f"INTERVAL {sale_lateness}")).alias("settled"),
         )
     )
 
 
-def start_hourly_totals(
-    spark: SparkSession,
-    classified_sink: str,
-    sink: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    sale_lateness: str = SALE_LATENESS,
-) -> StreamingQuery:
-    """Keep hourly channel totals of the classified sink's valid rows.
-
-    Each micro-batch writes the hours it changed, with their running totals, under its batch
-    id; ``hourly_totals`` reads the latest figures of every hour.
-    """
-    make_dirs(spark, sink)
-    source = spark.readStream.schema(CLASSIFIED_SCHEMA).parquet(classified_sink).where(~F.col("rejected"))
-    totals = hourly_channel_totals(source, sale_lateness)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-
-    return _start(totals, checkpoint, trigger, "update").foreachBatch(write).start()
-
-
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as later than the watermark, over its recent batches."""
-    return sum(
-        int(op.get("numRowsDroppedByWatermark", 0))
-        for progress in query.recentProgress
-        for op in progress.get("stateOperators", [])
-    )
-
-
-def hourly_totals(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest running totals of every hour and channel the stream has seen."""
-    updates = spark.read.schema(HOURLY_SCHEMA).parquet(sink)
-    latest = updates.groupBy("hour_start", "channel").agg(
-        F.max_by(F.struct(*[c for c in HOURLY_COLUMNS if c not in ("hour_start", "channel")]), "batch_id").alias("_t")
-    )
-    return latest.select("hour_start", "_t.hour_end", "channel", "_t.units", "_t.revenue", "_t.rows")
-
-
 # ----- loading landing files as they arrive -----
 
 

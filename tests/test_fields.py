@@ -102,3 +102,9 @@ def test_strip_comment(spark):
     ]
     df = spark.createDataFrame([(line,) for line, _ in rows], "line string")
     assert [r.s for r in df.select(strip_comment(F.col("line")).alias("s")).collect()] == [want for _, want in rows]
+
+
+def test_line_ends_overflows_and_year_zero_do_not_parse(spark):
+    texts = ["12\n", "1e999", "-1e999", "9/12/2025 9:20\n", "2025-09-12 09:20:00\n", "0000-01-01 00:00:00", "1/1/0000 0:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {tuple(r) for r in df.select(parse_decimal("t"), parse_timestamp("t")).collect()} == {(None, None)}

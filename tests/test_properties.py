@@ -6,6 +6,8 @@ import contextlib
 import datetime as dt
 import io
 
+from pyspark.sql import functions as F
+
 from ledgerline.operators import reports
 from ledgerline.operators.cleaning import CleanRun, batch_from_sale_rows
 from ledgerline.plans import jobs
@@ -43,10 +45,14 @@ def test_channel_and_product_totals_agree(spark, tables_dir):
 
 
 def test_day_report_prunes_partitions_and_takes_ordered(spark, tables_dir):
-    store = SalesStore(spark, new_run_folder(spark, "plans")).seed(jobs.table(spark, tables_dir, "staged_history"))
+    history = jobs.table(spark, tables_dir, "staged_history")
+    store = SalesStore(spark, new_run_folder(spark, "plans")).seed(history)
     day = dt.date(2025, 9, 30)
+    history.drop("id").where(F.col("date") == day).write.mode("append").partitionBy("date").parquet(store.staging_path)
     plan = _plan(reports.top_products(reports.product_sales(store.staging(), day)))
+    # The store's own days are pruned as folders; the history is read in place with the day pushed down.
     assert "PartitionFilters: [isnotnull(date" in plan and "(date#" in plan
+    assert "PushedFilters: [IsNotNull(date), EqualTo(date,2025-09-30)]" in plan
     assert "TakeOrderedAndProject" in plan
     assert "ReadSchema: struct<product_id:string,quantity:int,total_revenue:decimal(14,2)>" in plan
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.schemas import CLEAN_COLUMNS, PARSED_SCHEMA, STAGING_SCHEMA
 from ledgerline.session import new_run_folder
-from ledgerline.sources import store as store_module
 from ledgerline.sources.store import SalesStore
 
 RUN = dt.datetime(2025, 10, 1, 6, 0, tzinfo=dt.timezone.utc)
@@ -33,9 +32,8 @@ def _content(df) -> list[tuple]:
     return sorted(tuple(r) for r in df.drop("created_at").collect())
 
 
-@pytest.mark.parametrize("name_limit", [2000, 0], ids=["literal-filter", "semi-join"])
-def test_replaced_file_leaves_no_rows_on_days_it_no_longer_has(spark, monkeypatch, name_limit):
-    monkeypatch.setattr(store_module, "FILE_NAME_LITERAL_LIMIT", name_limit)
+@pytest.mark.parametrize("own", [True, False], ids=["own-rows", "history"])
+def test_replaced_file_leaves_no_rows_on_days_it_no_longer_has(spark, own):
     day1, day2, day3 = dt.datetime(2025, 9, 10, 9), dt.datetime(2025, 9, 11, 9), dt.datetime(2025, 9, 12, 9)
     history = spark.createDataFrame(
         [
@@ -46,7 +44,9 @@ def test_replaced_file_leaves_no_rows_on_days_it_no_longer_has(spark, monkeypatc
         ],
         STAGING_SCHEMA,
     )
-    store = SalesStore(spark, new_run_folder(spark, "replace_batch")).seed(history)
+    store = SalesStore(spark, new_run_folder(spark, "replace_batch")).seed(None if own else history)
+    if own:
+        history.write.mode("append").partitionBy("date").parquet(store.staging_path)
     # The corrected a.csv now dates its sales on days 2 and 3 only.
     clean = _clean(spark, [("a.csv", day2, "P-2", "web", 5.0, 2.0), ("a.csv", day3, "P-5", "web", 1.0, 2.0)])
     files = spark.createDataFrame([("a.csv",)], "source_file string")

@@ -18,6 +18,7 @@ from pyspark.sql.types import (
 )
 
 from ledgerline.operators import history
+from tests.test_properties import _plan
 
 SCHEMA = StructType(
     [
@@ -78,6 +79,11 @@ def _brute_force(rows: list[tuple]) -> dict[int, int]:
     return kept
 
 
+def test_repair_keeps_no_sorted_rows(spark):
+    plan = _plan(history.staging_repair(spark.createDataFrame(_rows(), SCHEMA)))
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_repeats_and_repair_match_brute_force(spark):
     rows = _rows()
     staged = spark.createDataFrame(rows, SCHEMA).repartition(4)
