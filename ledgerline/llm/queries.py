@@ -16,6 +16,7 @@ from ledgerline.llm.simhash import near_duplicates
 from ledgerline.llm.topk import top_k
 from ledgerline.llm.toxicity import fit_toxicity, toxicity_score
 from ledgerline.llm.urls import ALLOW, BLOCK, Rule, filter_urls
+from ledgerline.session import shared_work_root
 
 TOXIC = 0.5
 URL_RULES = [
@@ -28,6 +29,7 @@ URL_RULES = [
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    shared_work_root(spark)  # so that there is a folder for checkpoints
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
