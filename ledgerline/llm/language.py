@@ -80,7 +80,7 @@ def fit_language(
     """Learns from the `text` and language column of all given rows that have both.
 
     Trigram document frequencies cover every row; the clusters come from about max_rows_per_lang
-    texts of each language, chosen by a hash of the text. Languages are learned as they are spelt.
+    texts of each language, chosen by a hash of the text, where copies count once. Languages are learned as they are spelt.
     """
     known = docs.select("text", F.col(lang).cast("string").alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike("\\p{L}")
@@ -98,6 +98,7 @@ def fit_language(
     sample = known.join(F.broadcast(per_lang), "lang").where(F.pmod(F.xxhash64("text"), F.lit(HASH_STEPS)) < F.col("_steps"))
     found = (
         sample.select("lang", "text")
+        .distinct()  # all copies of a text fall into the sample together
         .groupBy("lang")
         .applyInPandas(_clusters(idf, clusters, steps), "lang string, centroid array<double>")
         .collect()
