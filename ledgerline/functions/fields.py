@@ -17,6 +17,8 @@ MONTH_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 # A plain decimal: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+# A number whose whole digits are parted by commas into groups of three.
+GROUPED_PATTERN = r"^[+-]?\d{1,3}(,\d{3})+(\.\d*)?([eE][+-]?\d+)?\z"
 # White space that a right-trim removes, Unicode spaces such as U+00A0 included.
 TRAILING_SPACE_PATTERN = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$"
 # Leading or trailing white space of a key, U+00A0 included.
@@ -93,6 +95,12 @@ def parse_decimal(c: Column | str) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
+def parse_money(c: Column | str) -> Column:
+    """Like parse_decimal, but outer spaces, one leading '$' and thousands commas may be there."""
+    text = F.regexp_replace(F.trim(_col(c)), r"^\$", "")
+    return parse_decimal(F.when(text.rlike(GROUPED_PATTERN), F.replace(text, F.lit(","), F.lit(""))).otherwise(text))
+
+
 def strip_comment(c: Column | str) -> Column:
     """Cut a line at its first '#', even inside quotes, and right-trim only lines that were cut."""
     c = _col(c)
@@ -134,6 +142,11 @@ def csv_field_count(c: Column | str) -> Column:
     return F.when(_has_quote(c), F.size(_quoted_csv_fields(c))).otherwise(commas + 1)
 
 
+def trim_white_space(c: Column | str) -> Column:
+    """Text without leading and trailing white space of any kind that Unicode knows."""
+    return F.regexp_replace(_col(c), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
+
+
 def normal_key(c: Column | str) -> Column:
     """A key with surrounding white space (U+00A0 included) removed and lower-cased."""
     return F.lower(F.regexp_replace(_col(c), EDGE_SPACE_PATTERN, ""))

@@ -11,6 +11,7 @@ one-row fence (count and two quartiles), which becomes a literal in the outlier
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.fields import is_missing, null_if_missing, parse_decimal, parse_timestamp
 from ledgerline.schemas import (
     CLEAN_COLUMNS,
+    EXTRAS_COL,
     IQR_MULTIPLIER,
     MIN_FENCE_ROWS,
     PARSED_COLUMNS,
@@ -103,23 +105,29 @@ def reject_reasons_expr(ts: Column, product: Column, channel: Column, qty: Colum
     return F.filter(flagged, lambda x: x.isNotNull())
 
 
-def parse_fields(batch: DataFrame, with_reasons: bool = False) -> DataFrame:
-    """Typed fields: timestamp as timestamp_ntz, quantity and price as double, keys as typed.
-
-    A missing token becomes null in every field.  Keys are never trimmed or re-cased.  Columns
-    other than source_file and the sale fields are carried through unchanged.
-    """
-    extra = [c for c in batch.columns if c not in ("source_file", *SALE_FIELDS)]
-    cols = [
-        F.col("source_file"),
+def typed_fields(number: Callable[[str], Column] = parse_decimal) -> list[Column]:
+    """The sale fields of a landed row as typed values; number reads the quantity and the price."""
+    return [
         parse_timestamp("timestamp").alias("timestamp"),
         null_if_missing("product_id").alias("product_id"),
         null_if_missing("channel").alias("channel"),
-        parse_decimal("quantity").alias("quantity"),
-        parse_decimal("price_per_unit").alias("price_per_unit"),
+        number("quantity").alias("quantity"),
+        number("price_per_unit").alias("price_per_unit"),
         null_if_missing("store_id").alias("store_id"),
         null_if_missing("note").alias("note"),
     ]
+
+
+def parse_fields(
+    batch: DataFrame, with_reasons: bool = False, number: Callable[[str], Column] = parse_decimal
+) -> DataFrame:
+    """Typed fields: timestamp as timestamp_ntz, quantity and price as double, keys as typed.
+
+    A missing token becomes null in every field.  Keys are never trimmed or re-cased.  Columns
+    other than source_file and the sale fields are carried through unchanged.
+    """
+    extra = [c for c in batch.columns if c not in ("source_file", *SALE_FIELDS)]
+    cols = [F.col("source_file"), *typed_fields(number)]
     if with_reasons:
         cols.append(
             reject_reasons_expr(
@@ -141,18 +149,20 @@ def invalid_mask() -> Column:
 def dedup(parsed: DataFrame) -> DataFrame:
     """One row per group of rows equal in every parsed field (nulls equal), with its copy count.
 
+    Where the batch carries the text of its files' further columns, that must be equal as well.
     line numbers never take part in the key; when present, the first line of the group keeps
     its helper columns (such as reject reasons).  Aggregated map-side first, so one shuffle of
     distinct rows per partition.
     """
-    carried = [c for c in parsed.columns if c not in PARSED_COLUMNS]
+    keys = [c for c in parsed.columns if c in PARSED_COLUMNS or c == EXTRAS_COL]
+    carried = [c for c in parsed.columns if c not in keys]
     aggs = [F.count(F.lit(1)).alias(COPIES_COL)]
     if LINE_COL in parsed.columns:
         aggs.append(F.min(LINE_COL).alias(LINE_COL))
         aggs += [F.min_by(c, LINE_COL).alias(c) for c in carried if c != LINE_COL]
     else:
         aggs += [F.first(c).alias(c) for c in carried]
-    return parsed.groupBy(*PARSED_COLUMNS).agg(*aggs)
+    return parsed.groupBy(*keys).agg(*aggs)
 
 
 @dataclass(frozen=True)

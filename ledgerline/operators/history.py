@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.fields import normal_key
+from ledgerline.functions.fields import normal_key, trim_white_space
 from ledgerline.operators.reports import backfill_daily, latest_date
 
 # Columns that make up a staged sale's content: everything but the row id and load time.
@@ -97,6 +97,55 @@ def staging_repair(staged: DataFrame) -> DataFrame:
     return kept.select(*[picked.get(c, F.col(c)).alias(c) for c in staged.columns])
 
 
+def key_spellings(staged: DataFrame, column: str) -> DataFrame:
+    """(value, spelling) for each value of a key column that should be spelt otherwise.
+
+    Values that agree but for case and outer white space are one key. It is spelt, without that white space,
+    as on most staged rows; on ties, the first spelling by code point counts.
+    """
+    counts = staged.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = counts.withColumn("_trimmed", trim_white_space("value"))
+    spelt = counts.groupBy("_trimmed").agg((-F.sum("_rows")).alias("_order")).withColumn("_key", F.lower("_trimmed"))
+    best = spelt.groupBy("_key").agg(F.min(F.struct("_order", "_trimmed"))["_trimmed"].alias("spelling"))
+    named = counts.withColumn("_key", F.lower("_trimmed")).join(best, "_key")
+    return named.where(F.col("value") != F.col("spelling")).select("value", "spelling")
+
+
+def respell(staged: DataFrame, column: str, spellings: DataFrame) -> DataFrame:
+    """Every staged row, with the key column spelt as key_spellings says.
+
+    Only values that change are in the join, so the many rows of a well-spelt key match nothing.
+    """
+    new = spellings.select(F.col("value").alias(column), F.col("spelling").alias("_spelling"))
+    joined = staged.join(new, column, "left").withColumn(column, F.coalesce("_spelling", column))
+    return joined.select(*staged.columns)
+
+
+def report_completeness(staged: DataFrame) -> DataFrame:
+    """How much of each day's channel totals was there after each load day that added to them.
+
+    Batches loaded twice count once. loaded_on is the UTC day of created_at; totals are those of all rows
+    loaded up to it, and share is their part of the units loaded so far in all (null if those are 0).
+    """
+    loaded_on = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86_400).cast("int"))
+    loads = (
+        staging_repair(staged)
+        .groupBy("date", "channel", loaded_on.alias("loaded_on"))
+        .agg(F.sum("quantity").alias("_units"), F.sum("total_revenue").alias("_revenue"))
+    )
+    everything = Window.partitionBy("date", "channel")
+    so_far = everything.orderBy("loaded_on").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    units = F.sum("_units").over(so_far)
+    return loads.select(
+        "date",
+        "channel",
+        "loaded_on",
+        units.cast("bigint").alias("total_sales"),
+        F.sum("_revenue").over(so_far).cast("decimal(18,2)").alias("total_revenue"),
+        (units.cast("double") / F.nullif(F.sum("_units").over(everything), F.lit(0))).alias("share"),
+    )
+
+
 def latest_staged_day(staged: DataFrame) -> DataFrame:
     """The greatest staged date and the number of rows on it; no row for empty staging.
 

@@ -401,3 +401,72 @@ SELECT product_id, "date", min_price, max_price, CAST(prices AS BIGINT) AS price
        prev_date, prev_min_price, prev_max_price
 FROM n
 WHERE prices > 1 OR (prev_date IS NOT NULL AND (min_price <> prev_min_price OR max_price <> prev_max_price))"""
+
+# ----- deliveries and recovery -----
+
+
+def _file_sales(table: str) -> str:
+    return f"""SELECT DISTINCT file_name, {_ts('"timestamp"')} AS ts, {_present('product_id')} AS product_id,
+       {_present('channel')} AS channel, {_dec('quantity')} AS quantity, {_dec('price_per_unit')} AS price,
+       {_present('store_id')} AS store_id, {_present('note')} AS note FROM {table}"""
+
+
+RESENT_FILES_SQL = f"""WITH new AS ({_file_sales('next_delivery')}), old AS ({_file_sales('sale_rows')}),
+total AS (SELECT file_name, count(*) AS sales FROM new GROUP BY file_name),
+pairs AS (
+  SELECT n.file_name, o.file_name AS earlier_file, count(*) AS shared
+  FROM new n JOIN old o ON hash(n.ts, n.product_id, n.channel, n.quantity, n.price, n.store_id, n.note)
+                         = hash(o.ts, o.product_id, o.channel, o.quantity, o.price, o.store_id, o.note)
+   AND n.ts IS NOT DISTINCT FROM o.ts AND n.product_id IS NOT DISTINCT FROM o.product_id
+   AND n.channel IS NOT DISTINCT FROM o.channel AND n.quantity IS NOT DISTINCT FROM o.quantity
+   AND n.price IS NOT DISTINCT FROM o.price AND n.store_id IS NOT DISTINCT FROM o.store_id
+   AND n.note IS NOT DISTINCT FROM o.note
+  GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY shared DESC, earlier_file) AS place FROM pairs)
+SELECT t.file_name, t.sales, r.earlier_file, coalesce(r.shared, 0) AS shared,
+       coalesce(r.shared * 2 > t.sales, false) AS resent
+FROM total t LEFT JOIN ranked r ON r.file_name = t.file_name AND r.place = 1"""
+
+
+def _money(x: str) -> str:
+    bare = f"regexp_replace(trim({x}, ' '), '^\\$', '')"
+    grouped = r"^[+-]?\d{1,3}(,\d{3})+(\.\d*)?([eE][+-]?\d+)?$"
+    return _dec(f"(CASE WHEN regexp_matches({bare}, '{grouped}') THEN replace({bare}, ',', '') ELSE {bare} END)")
+
+
+RECOVER_REJECTS_SQL = f"""WITH {CLEANING_CTES},
+read AS (
+  SELECT source_file, "timestamp", product_id, channel, {_money('raw_qty')} AS quantity,
+         {_money('raw_price')} AS price_per_unit, store_id, note,
+         quantity IS NOT NULL AND price_per_unit IS NOT NULL AS plain
+  FROM parsed),
+sales AS (SELECT * EXCLUDE (plain), bool_or(plain) AS plain FROM read GROUP BY ALL)
+SELECT {PARSED_COLS_SQL}, quantity * price_per_unit AS total_revenue, CAST("timestamp" AS DATE) AS "date"
+FROM sales CROSS JOIN (SELECT n, q3 + 1.5 * (q3 - q1) AS upper FROM fence)
+WHERE NOT plain AND "timestamp" IS NOT NULL AND product_id IS NOT NULL AND channel IS NOT NULL
+  AND quantity > 0 AND price_per_unit >= 0 AND (n < 3 OR quantity <= upper)"""
+
+REPORT_COMPLETENESS_SQL = f"""WITH {_STAGING_GROUPS_CTE},
+kept AS (SELECT s.* FROM staged_history s JOIN g USING (id) WHERE g.id = g.first_id),
+days AS (SELECT DISTINCT "date", channel, CAST(created_at AS DATE) AS loaded_on FROM kept),
+total AS (SELECT "date", channel, sum(quantity) AS units FROM kept GROUP BY ALL)
+SELECT d."date", d.channel, d.loaded_on, CAST(sum(k.quantity) AS BIGINT) AS total_sales,
+       CAST(sum(k.total_revenue) AS DECIMAL(18, 2)) AS total_revenue,
+       CAST(sum(k.quantity) AS DOUBLE) / nullif(max(t.units), 0) AS share
+FROM days d
+JOIN kept k ON k."date" = d."date" AND k.channel = d.channel AND CAST(k.created_at AS DATE) <= d.loaded_on
+JOIN total t ON t."date" = d."date" AND t.channel = d.channel
+GROUP BY d."date", d.channel, d.loaded_on"""
+
+
+def _spelt(column: str) -> str:
+    trimmed = rf"regexp_replace({column}, '^[\s\x{{A0}}]+|[\s\x{{A0}}]+$', '', 'g')"
+    return f"""{column}_counts AS (SELECT {trimmed} AS spelling, count(*) AS n FROM staged_history GROUP BY ALL),
+{column}_best AS (SELECT lower(spelling) AS code, spelling FROM {column}_counts
+  QUALIFY row_number() OVER (PARTITION BY lower(spelling) ORDER BY n DESC, spelling) = 1),
+{column}_new AS (SELECT id, b.spelling FROM staged_history s JOIN {column}_best b ON b.code = lower({trimmed}))"""
+
+
+UNIFY_STAGED_KEYS_SQL = f"""WITH {_spelt('channel')}, {_spelt('product_id')}
+SELECT s.* REPLACE (c.spelling AS channel, p.spelling AS product_id)
+FROM staged_history s JOIN channel_new c USING (id) JOIN product_id_new p USING (id)"""

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.cleaning import CleanRun
+from ledgerline.operators.cleaning import CleanRun, batch_from_sale_rows
+from ledgerline.operators.deliveries import resent_files, without_resent_sales
 from ledgerline.operators.reports import (
     backfill_daily,
     daily_channel_sales,
@@ -106,13 +107,16 @@ def run_batch(
         run.unpersist()
 
 
-def run_landing(store: SalesStore, lines: DataFrame, run_ts: dt.datetime | None = None) -> RunResult | None:
+def run_landing(
+    store: SalesStore, lines: DataFrame, run_ts: dt.datetime | None = None, compare_all: bool = False
+) -> RunResult | None:
     """A full run starting from landing lines: ingest (skipping bad files), then run_batch.
 
     Returns None when no file loads: the run stops before writing anything.  Fails when a required
-    column is absent from every file that loads.
+    column is absent from every file that loads.  With compare_all, rows of a file are repeats only if
+    they agree in every column that the file carries, such as an order number.
     """
-    ingest: Ingest = ingest_lines(lines, keep_position=True)
+    ingest: Ingest = ingest_lines(lines, keep_position=True, compare_all=compare_all)
     skipped = ingest.files.where(~F.col("loaded")).select("file_name", "reason")
     if not any_file_loads(ingest.layouts):
         return None
@@ -135,6 +139,32 @@ def backfill_reports(store: SalesStore, run_ts: dt.datetime | None = None, stage
     return daily.select(*REPORT_COLUMNS)
 
 
+def load_delivery(
+    store: SalesStore, delivery: DataFrame, earlier: DataFrame, run_ts: dt.datetime | None = None
+) -> DataFrame:
+    """Stage a delivery on top of earlier ones, without the sales that were only sent again.
+
+    delivery and earlier hold landed rows. Every day that the staged rows touch is reported anew from all
+    of staging, so late sales reach the report of their own day. Returns the files that were sent again.
+    """
+    resent = store.materialize(resent_files(delivery, earlier), "resent_files")
+    repeats = resent.where("resent").select("file_name", "earlier_file", "sales", "shared")
+    store.write_report(repeats, "resent_files", [F.col("file_name")])
+    run = CleanRun(batch_from_sale_rows(without_resent_sales(delivery, earlier, resent)))
+    try:
+        store.write_rejects(run.rejects, run_ts)
+        clean = store.materialize(run.clean, "clean")
+    finally:
+        run.unpersist()
+    touched = [r["date"] for r in clean.select("date").distinct().collect()]  # bounded by the calendar
+    if touched:
+        store.append_staging(clean, run_ts)
+        daily = store.materialize(backfill_daily(store.staging().where(F.col("date").isin(touched))), "touched_days")
+        store.write_daily_reports(daily)
+        store.upsert_reporting(daily, run_ts)
+    return repeats
+
+
 def batch_day_key(source_col: str = "source_file") -> F.Column:
     """The batch a landed file belongs to: the yyyymmdd in its name; files without one sort last."""
     day = F.regexp_extract(F.col(source_col), r"_(\d{8})_", 1)

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import batch_checks as checks
-from ledgerline.operators import history, reports
+from ledgerline.operators import deliveries, history, reports
 from ledgerline.operators.cleaning import CleanRun, batch_from_sale_rows
 from ledgerline.operators.forecast import forecast_channel_units as _forecast
 from ledgerline.plans.etl import (
     backfill_reports,
     generate_reports,
+    load_delivery,
     replay_batches,
     report_or_empty,
     run_batch,
@@ -150,6 +151,33 @@ def conform_stored_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conformed.select(*[c for c in STAGING_COLUMNS if c != "created_at"], "refused")
 
 
+def recover_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected sales whose numbers can be read after all; the other rejects are written as such."""
+    run = _run(spark, tables_dir)
+    recovered, rest = deliveries.recover_rejects(table(spark, tables_dir, "sale_rows"), run.stats)
+    run.unpersist()
+    SalesStore(spark, new_run_folder(spark, "recover")).write_rejects(rest)
+    return recovered
+
+
+# ----- deliveries -----
+
+
+def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.resent_files(table(spark, tables_dir, "next_delivery"), table(spark, tables_dir, "sale_rows"))
+
+
+def load_next_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reporting after the next delivery was loaded on top of the batch before it."""
+    store = _store(spark, "next_delivery", tables_dir, staged=True, reporting=True)
+    earlier = table(spark, tables_dir, "sale_rows")
+    run = CleanRun(batch_from_sale_rows(earlier))
+    store.append_staging(run.clean)
+    run.unpersist()
+    load_delivery(store, table(spark, tables_dir, "next_delivery"), earlier)
+    return store.reporting().select("report_date", "channel", "total_sales", "total_revenue")
+
+
 # ----- landing files -----
 
 
@@ -193,6 +221,17 @@ def clean_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CleanRun(ingest.rows.withColumnRenamed("_source_file", "source_file")).clean
 
 
+def clean_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean sales of whole CSV files; two rows are repeats only if all columns of their file agree."""
+    lines, unread = landing.csv_file_lines(table(spark, tables_dir, "landing_files"))
+    ingest = landing.ingest_lines(lines, keep_position=True, compare_all=True)
+    landing.any_file_loads(ingest.layouts)
+    _log_skipped(unread.unionByName(ingest.files.where(~F.col("loaded")).select("file_name", "reason")))
+    run = CleanRun(ingest.rows.withColumnRenamed("_source_file", "source_file"))
+    SalesStore(spark, new_run_folder(spark, "raw_files")).write_rejects(run.rejects)
+    return run.clean
+
+
 def etl_from_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, "etl_from_landing", tables_dir, staged=True, reporting=True)
     result = run_landing(store, _lines(spark, tables_dir))
@@ -381,6 +420,21 @@ def staging_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.staging_repair(_staged(spark, tables_dir))
 
 
+def report_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.report_completeness(_staged(spark, tables_dir))
+
+
+def unify_staged_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging with one spelling for each channel and product, and the daily reports anew from it."""
+    staged = _staged(spark, tables_dir)
+    store = _store(spark, "unify")
+    spellings = {c: store.materialize(history.key_spellings(staged, c), f"{c}_spellings") for c in ("channel", "product_id")}
+    for column, found in spellings.items():
+        staged = history.respell(staged, column, found)
+    backfill_reports(store, staged=staged)
+    return staged
+
+
 def forecast_channel_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _forecast(_staged(spark, tables_dir))
 

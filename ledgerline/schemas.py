@@ -19,6 +19,9 @@ REQUIRED_COLUMNS = ["timestamp", "product_id", "channel", "quantity", "price_per
 # Every sale field a landed file may carry, in output order.
 SALE_FIELDS = REQUIRED_COLUMNS + ["store_id", "note"]
 
+# Helper column with the text of a landed row's further columns, where those tell repeats apart.
+EXTRAS_COL = "_extras"
+
 # Text values that mean "missing" in a landed field (compared exactly, case and spaces included).
 MISSING_TOKENS = ["", "NA", "N/A", "n/a", "null", "NULL", "NaN", "nan", "None", "<NA>"]
 

@@ -9,7 +9,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["sale_rows", "landing_lines", "staged_history", "reporting_daily"]
+TABLES = ["sale_rows", "landing_lines", "staged_history", "reporting_daily", "next_delivery"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -57,6 +57,10 @@ CASES = {
     "upsert_daily_reporting": (jobs.upsert_daily_reporting, sql.UPSERT_DAILY_REPORTING_SQL),
     "channel_day_gaps": (jobs.channel_day_gaps, sql.CHANNEL_DAY_GAPS_SQL),
     "file_landing_delay": (jobs.file_landing_delay, sql.FILE_LANDING_DELAY_SQL),
+    "resent_files": (jobs.resent_files, sql.RESENT_FILES_SQL),
+    "recover_rejects": (jobs.recover_rejects, sql.RECOVER_REJECTS_SQL),
+    "report_completeness": (jobs.report_completeness, sql.REPORT_COMPLETENESS_SQL),
+    "unify_staged_keys": (jobs.unify_staged_keys, sql.UNIFY_STAGED_KEYS_SQL),
     "product_price_changes": (jobs.product_price_changes, sql.PRODUCT_PRICE_CHANGES_SQL),
 }
 
