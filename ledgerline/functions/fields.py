@@ -95,10 +95,10 @@ def parse_decimal(c: Column | str) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
-def parse_money(c: Column | str) -> Column:
-    """Like parse_decimal, but outer spaces, one leading '$' and thousands commas may be there."""
+def plain_amount(c: Column | str) -> Column:
+    """An amount's text without outer spaces, one leading '$' and thousands commas."""
     text = F.regexp_replace(F.trim(_col(c)), r"^\$", "")
-    return parse_decimal(F.when(text.rlike(GROUPED_PATTERN), F.replace(text, F.lit(","), F.lit(""))).otherwise(text))
+    return F.when(text.rlike(GROUPED_PATTERN), F.replace(text, F.lit(","), F.lit(""))).otherwise(text)
 
 
 def strip_comment(c: Column | str) -> Column:

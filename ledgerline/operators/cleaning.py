@@ -11,7 +11,6 @@ one-row fence (count and two quartiles), which becomes a literal in the outlier
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -105,29 +104,27 @@ def reject_reasons_expr(ts: Column, product: Column, channel: Column, qty: Colum
     return F.filter(flagged, lambda x: x.isNotNull())
 
 
-def typed_fields(number: Callable[[str], Column] = parse_decimal) -> list[Column]:
-    """The sale fields of a landed row as typed values; number reads the quantity and the price."""
+def typed_fields() -> list[Column]:
+    """The sale fields of a landed row as typed values."""
     return [
         parse_timestamp("timestamp").alias("timestamp"),
         null_if_missing("product_id").alias("product_id"),
         null_if_missing("channel").alias("channel"),
-        number("quantity").alias("quantity"),
-        number("price_per_unit").alias("price_per_unit"),
+        parse_decimal("quantity").alias("quantity"),
+        parse_decimal("price_per_unit").alias("price_per_unit"),
         null_if_missing("store_id").alias("store_id"),
         null_if_missing("note").alias("note"),
     ]
 
 
-def parse_fields(
-    batch: DataFrame, with_reasons: bool = False, number: Callable[[str], Column] = parse_decimal
-) -> DataFrame:
+def parse_fields(batch: DataFrame, with_reasons: bool = False) -> DataFrame:
     """Typed fields: timestamp as timestamp_ntz, quantity and price as double, keys as typed.
 
     A missing token becomes null in every field.  Keys are never trimmed or re-cased.  Columns
     other than source_file and the sale fields are carried through unchanged.
     """
     extra = [c for c in batch.columns if c not in ("source_file", *SALE_FIELDS)]
-    cols = [F.col("source_file"), *typed_fields(number)]
+    cols = [F.col("source_file"), *typed_fields()]
     if with_reasons:
         cols.append(
             reject_reasons_expr(

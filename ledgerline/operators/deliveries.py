@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.fields import parse_decimal, parse_money
+from ledgerline.functions.fields import parse_decimal, plain_amount
 from ledgerline.operators.cleaning import (
     FenceStats,
     above_fence,
@@ -16,6 +16,7 @@ from ledgerline.operators.cleaning import (
     typed_fields,
 )
 from ledgerline.schemas import CLEAN_COLUMNS, PARSED_COLUMNS
+from ledgerline.session import shared_work_root
 
 
 def _file_sales(sale_rows: DataFrame) -> DataFrame:
@@ -59,9 +60,11 @@ def recover_rejects(sale_rows: DataFrame, fence: FenceStats) -> tuple[DataFrame,
     values as now read; the recovered sales also have their revenue and day.
     """
     plain = parse_decimal("quantity").isNotNull() & parse_decimal("price_per_unit").isNotNull()
-    read = parse_fields(batch_from_sale_rows(sale_rows).withColumn("_plain", plain), number=parse_money)
-    sales = read.groupBy(*PARSED_COLUMNS).agg(F.max("_plain").alias("_plain"))
-    rejected = sales.where(~F.col("_plain") | invalid_mask())
+    amounts = {c: plain_amount(c) for c in ("quantity", "price_per_unit")}
+    read = batch_from_sale_rows(sale_rows).withColumn("_plain", plain).withColumns(amounts)
+    sales = parse_fields(read).groupBy(*PARSED_COLUMNS).agg(F.max("_plain").alias("_plain"))
+    shared_work_root(sale_rows.sparkSession)  # so that there is a folder for checkpoints
+    rejected = sales.where(~F.col("_plain") | invalid_mask()).checkpoint()  # few rows, read for both results
     lost = invalid_mask() | above_fence(fence.fence)
     recovered = derive_revenue_and_date(rejected.where(~lost)).select(*CLEAN_COLUMNS)
     return recovered, rejected.where(lost).select(*PARSED_COLUMNS)
