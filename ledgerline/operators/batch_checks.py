@@ -15,10 +15,13 @@ from ledgerline.operators.cleaning import (
     LINE_COL,
     REASONS_COL,
     CleanRun,
+    exact_quartiles,
     fence_stats_frame,
+    quantity_counts,
+    with_fence,
 )
 from ledgerline.operators.history import late_rows
-from ledgerline.schemas import IQR_MULTIPLIER, MIN_FENCE_ROWS, PARSED_COLUMNS
+from ledgerline.schemas import MIN_FENCE_ROWS, PARSED_COLUMNS
 
 
 def parse_sale_fields(sale_rows: DataFrame) -> DataFrame:
@@ -119,21 +122,13 @@ def quantity_fence_stats(run: CleanRun, approximate: bool = False) -> DataFrame:
 
 def channel_quantity_fences(run: CleanRun) -> DataFrame:
     """Quartiles and fence per exact channel, and how many of its rows exceed its own fence."""
-    valid = run.valid
-    stats = (
-        valid.groupBy("channel")
-        .agg(
-            F.count("quantity").alias("n"),
-            F.percentile("quantity", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"),
-        )
-        .select("channel", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
-        .withColumn("iqr", F.col("q3") - F.col("q1"))
-        .withColumn("upper", F.col("q3") + F.lit(IQR_MULTIPLIER) * F.col("iqr"))
-    )
+    counts = quantity_counts(run.valid, "channel")
+    stats = with_fence(exact_quartiles(counts, "channel"))
+    above = (F.col("n") >= MIN_FENCE_ROWS) & (F.col("quantity") > F.col("upper"))
     dropped = (
-        valid.join(stats.select("channel", "n", "upper"), "channel")
+        counts.join(stats.select("channel", "n", "upper"), "channel")
         .groupBy("channel")
-        .agg(F.count_if((F.col("n") >= MIN_FENCE_ROWS) & (F.col("quantity") > F.col("upper"))).alias("dropped"))
+        .agg(F.sum(F.when(above, F.col("rows")).otherwise(0)).alias("dropped"))
     )
     return stats.join(dropped, "channel").select("channel", "n", "q1", "q3", "iqr", "upper", "dropped")
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.fields import is_missing, null_if_missing, parse_decimal, parse_timestamp
@@ -188,27 +188,64 @@ class FenceStats:
         return self.upper if self.applies else None
 
 
+def quantity_counts(valid: DataFrame, *keys: str) -> DataFrame:
+    """Rows per distinct quantity (and key), combined map-side: what quartiles are taken from."""
+    return valid.groupBy(*keys, "quantity").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def exact_quartiles(counts: DataFrame, *keys: str) -> DataFrame:
+    """n, q1 and q3 per key from quantity_counts, interpolated at p(n - 1); one row if there are no keys.
+
+    Quantities are positive, so they are first counted in steps of their logarithm, of which there are
+    under half a million however many rows there are. Only values in the steps that hold a quartile are put in order.
+    """
+    counts = counts.withColumn("_step", F.floor(F.log("quantity") * 256))
+    in_order = Window.partitionBy(*keys).orderBy("_step")
+    steps = counts.groupBy(*keys, "_step").agg(F.sum("rows").alias("_rows"))
+    steps = steps.withColumn("_before", F.sum("_rows").over(in_order) - F.col("_rows"))
+    steps = steps.withColumn("n", F.sum("_rows").over(Window.partitionBy(*keys)))
+
+    def place(p: float) -> Column:
+        return p * (F.col("n") - 1)
+
+    def holds(p: float) -> Column:
+        return (F.col("_before") <= F.ceil(place(p))) & (F.col("_before") + F.col("_rows") > F.floor(place(p)))
+
+    near = steps.where(holds(0.25) | holds(0.75)).select(*keys, "_step", "_before", "n")
+    within = Window.partitionBy(*keys, "_step").orderBy("quantity")
+    ranked = counts.join(near, [*keys, "_step"]).withColumn("_until", F.col("_before") + F.sum("rows").over(within))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_until") > rank) & (F.col("_until") - F.col("rows") <= rank), F.col("quantity")))
+
+    found = ranked.groupBy(*keys).agg(
+        F.coalesce(F.max("n"), F.lit(0)).alias("n"),
+        *[value_at(f(place(p))).alias(f"_{f.__name__}{p}") for p in (0.25, 0.75) for f in (F.floor, F.ceil)],
+    )
+
+    def between(p: float) -> Column:
+        low, high = F.col(f"`_floor{p}`"), F.col(f"`_ceil{p}`")
+        return low + (place(p) - F.floor(place(p))) * (high - low)
+
+    return found.select(*keys, "n", between(0.25).alias("q1"), between(0.75).alias("q3"))
+
+
+def with_fence(quartiles: DataFrame) -> DataFrame:
+    """Adds iqr and upper, the fence."""
+    iqr = F.col("q3") - F.col("q1")
+    return quartiles.withColumn("iqr", iqr).withColumn("upper", F.col("q3") + F.lit(IQR_MULTIPLIER) * iqr)
+
+
 def fence_stats_frame(valid: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """One row: n, q1, q3, iqr, upper of quantity.
 
-    Exact quartiles use Spark's percentile aggregate (linear interpolation at p(n-1)); its
-    buffer holds one entry per distinct quantity, which unit counts keep small.  The
-    approximate form uses percentile_approx, whose rank error is at most n / accuracy.
+    The approximate form uses percentile_approx, whose rank error is at most n / accuracy.
     """
-    if approximate:
-        qs = F.percentile_approx("quantity", [0.25, 0.75], accuracy)
-    else:
-        qs = F.percentile("quantity", F.array(F.lit(0.25), F.lit(0.75)))
-    return (
-        valid.agg(F.count("quantity").alias("n"), qs.alias("_q"))
-        .select(
-            "n",
-            F.col("_q")[0].cast("double").alias("q1"),
-            F.col("_q")[1].cast("double").alias("q3"),
-        )
-        .withColumn("iqr", F.col("q3") - F.col("q1"))
-        .withColumn("upper", F.col("q3") + F.lit(IQR_MULTIPLIER) * F.col("iqr"))
-    )
+    if not approximate:
+        return with_fence(exact_quartiles(quantity_counts(valid)))
+    near = F.percentile_approx("quantity", [0.25, 0.75], accuracy).alias("_q")
+    quartiles = [F.col("_q")[i].cast("double").alias(name) for i, name in enumerate(("q1", "q3"))]
+    return with_fence(valid.agg(F.count("quantity").alias("n"), near).select("n", *quartiles))
 
 
 def fence_stats(valid: DataFrame, approximate: bool = False) -> FenceStats:
