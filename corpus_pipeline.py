@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, folder) and returns the documents it keeps. `folder` holds the tables
 that models and tests come from. run() writes every stage's result to the shared checkpoint folder
 and reads it again, so a stage starts from files and never repeats the work before it.
+
+Documents may have no doc_id or share one, so the first stage numbers the rows that it keeps. Later
+stages find their rows again by that number, and the last one drops it.
 """
 
 from __future__ import annotations
@@ -18,11 +21,19 @@ from ledgerline.llm.simhash import near_duplicates
 from ledgerline.llm.toxicity import fit_toxicity, toxicity_score
 from ledgerline.session import new_run_folder
 
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own each, which is written before anything reads it."""
+    return docs if ROW in docs.columns else docs.withColumn(ROW, F.monotonically_increasing_id()).checkpoint()
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are less likely toxic than not."""
     model = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return docs.where(toxicity_score(model, F.col("text")) < TOXIC)
+    kept = docs.where(toxicity_score(model, F.col("text")) < TOXIC)
+    return kept.withColumn(ROW, F.monotonically_increasing_id())  # written with the result
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,22 +43,26 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies."""
-    found = near_duplicates(docs)
-    copies = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: the one with the smallest doc_id, if any has one."""
+    docs = numbered(docs)
+    groups = near_duplicates(docs, ROW).join(docs.select(ROW, "doc_id"), ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    kept = groups.groupBy("component_id").agg(first[ROW].alias(ROW)).select(ROW)
+    return docs.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no test item."""
-    leaks = contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    docs = numbered(docs)
+    leaks = contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), ROW).select(ROW)
+    return docs.join(leaks, ROW, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the mix takes; `passes` says how often it repeats each."""
-    taken = mix_sources(docs).where(F.col("passes") > 0).select("doc_id", "passes")
-    return docs.join(taken, "doc_id")
+    docs = numbered(docs)
+    taken = mix_sources(docs, ROW, drawn_by="doc_id").where(F.col("passes") > 0).select(ROW, "passes")
+    return docs.join(taken, ROW).drop(ROW)
 
 
 STAGES = [

@@ -61,19 +61,21 @@ def mix_sources(
     weights: tuple[float, ...] = (5, 2, 1),
     share: float = 1.5,
     max_passes: int = 2,
+    drawn_by: str | None = None,
 ) -> DataFrame:
     """One row per document: key, source, size, source_size, target, passes and taken.
 
     `passes` says how often the mix holds the document (0 to max_passes) and `taken` is that times
     its size. Every source's taken words differ from its target by less than its boundary document,
     or group of equal rows, holds. Equal rows with one key are taken together. Null or empty texts
-    have size 0. An empty table gives no rows. `docs` may have any further columns.
+    have size 0. The draw hashes the text with the key, or with the column drawn_by if the key may
+    change between runs. An empty table gives no rows. `docs` may have any further columns.
     """
     sized = docs.select(
         F.col(key).alias("_key"),
         F.col("source").cast("string").alias("source"),
         word_count(F.col("text")).alias("size"),
-        F.xxhash64(F.col(key), F.col("text")).alias("_h"),
+        F.xxhash64(F.col(drawn_by or key), F.col("text")).alias("_h"),
     ).checkpoint()  # the text is read and counted once
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, max_passes).select(
