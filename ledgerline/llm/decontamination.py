@@ -31,6 +31,7 @@ class SeedIndex:
     start: np.ndarray
     items: list[np.ndarray]  # word hashes
     ids: list
+    held: np.ndarray | None = None  # how many documents hold each n-gram
 
 
 def _words(text: str | None) -> np.ndarray:
@@ -89,7 +90,7 @@ def _rarest(index: SeedIndex, counts: np.ndarray, run: int) -> SeedIndex:
     part = np.stack([index.item[order], index.start[order] // run], 1)
     first = np.append(True, (part[1:] != part[:-1]).any(1)) if len(part) else np.empty(0, bool)
     kept = np.sort(order[first])
-    return SeedIndex(index.grams[kept], index.item[kept], index.start[kept], index.items, index.ids)
+    return SeedIndex(index.grams[kept], index.item[kept], index.start[kept], index.items, index.ids, counts[kept])
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
@@ -116,20 +117,32 @@ def _find(index: SeedIndex, n: int, min_score: float):
             for key, t in zip(b["key"], b["text"], strict=True):
                 words = _words(t)
                 grams = _grams(words, n)
-                done: dict[int, list] = {}
-                for at in _hits(grams, known, table).tolist():
-                    a, z = np.searchsorted(index.grams, grams[at], "left"), np.searchsorted(index.grams, grams[at], "right")
-                    for item, start in zip(index.item[a:z].tolist(), index.start[a:z].tolist(), strict=True):
+                hits = _hits(grams, known, table)
+                first = np.searchsorted(index.grams, grams[hits], "left")
+                last = np.searchsorted(index.grams, grams[hits], "right")
+                best: dict[int, tuple[float, int]] = {}
+                places: dict[tuple[int, int], int] = {}
+                for k in np.argsort(index.held[first], kind="stable").tolist():
+                    seeds = slice(first[k], last[k])
+                    for item, start in zip(index.item[seeds].tolist(), index.start[seeds].tolist(), strict=True):
                         size = len(index.items[item])
                         slack = size // 4 + 2
-                        low = max(0, at - start - slack)
-                        # One alignment covers all seeds that put the item in about the same place.
-                        if item in done and low <= done[item][0] + slack:
+                        # Where the item would begin, which is before the text if its start is missing.
+                        place = int(hits[k]) - start
+                        # An earlier alignment covers this seed if the whole item fits in its window. Places
+                        # in one step of slack + 1 words always do, so each step keeps one at most.
+                        step = place // (slack + 1)
+                        near = [places.get((item, step + i)) for i in (-1, 0, 1)]
+                        if any(x is not None and abs(place - x) <= slack for x in near):
                             continue
-                        score, end = align(index.items[item], words[low : at - start + size + slack])
-                        best = max(done[item][1] if item in done else (0.0, 0), (score, low + end))
-                        done[item] = [low, best]
-                found += [(key, index.ids[i], s, end) for i, (_, (s, end)) in done.items() if s >= min_score]
+                        places[item, step] = place
+                        low = max(0, place - slack)
+                        window = words[low : place + size + slack]
+                        if np.isin(index.items[item], window).sum() < min_score * size:
+                            continue  # even a perfect order can't reach the score
+                        score, end = align(index.items[item], window)
+                        best[item] = max(best.get(item, (0.0, 0)), (score, low + end))
+                found += [(key, index.ids[i], s, end) for i, (s, end) in best.items() if s >= min_score]
             yield pd.DataFrame(found, columns=["key", "item", "score", "end_word"])
 
     return find
@@ -169,5 +182,7 @@ def contaminated(
         for r in partial.groupBy("gram").agg(F.sum("n").alias("n")).collect():  # one row per seed at most
             counts[r.gram] = r.n
         seeds = _rarest(index, counts[np.searchsorted(known, index.grams)], run)
+        if not len(seeds.grams):
+            continue
         found = found.union(texts.mapInPandas(_find(seeds, n, min_score), schema))
     return found.select(F.col("key").alias(key), F.col("item").alias(item_key), "score", "end_word")

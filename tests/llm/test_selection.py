@@ -121,6 +121,13 @@ def test_leaks_found_exact_and_edited(spark):
     assert contaminated(docs.limit(0), tests).count() == 0
 
 
+def test_copy_after_a_loose_end_of_the_item(spark):
+    item = [f"w{i}" for i in range(40)]
+    docs = spark.createDataFrame([(1, " ".join(item[-10:] + item))], "doc_id long, text string")
+    tests = spark.createDataFrame([(8, " ".join(item))], "item_id long, text string")
+    assert [(r.score, r.end_word) for r in contaminated(docs, tests).collect()] == [(1.0, 50)]
+
+
 def test_alignment_matches_textbook_table():
     draw = np.random.default_rng(5)
     for _ in range(30):
