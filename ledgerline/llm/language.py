@@ -93,7 +93,8 @@ def fit_language(
         n[r[0]] = r[1]
     idf = np.log((1 + n[-1]) / (1 + n[:-1])) + 0.1
     share = F.least(F.lit(1.0), max_rows_per_lang / F.col("count")) * HASH_STEPS
-    per_lang = known.groupBy("lang").count().select("lang", share.alias("_steps"))
+    texts = known.select("lang", F.xxhash64("text")).distinct()  # copies don't thin the sample
+    per_lang = texts.groupBy("lang").count().select("lang", share.alias("_steps"))
     # One row per language, as the model itself has; so texts outside the sample are never shuffled.
     sample = known.join(F.broadcast(per_lang), "lang").where(F.pmod(F.xxhash64("text"), F.lit(HASH_STEPS)) < F.col("_steps"))
     found = (

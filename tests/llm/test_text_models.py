@@ -37,6 +37,14 @@ def test_language(spark):
     assert {r.p.lang for r in docs.select(predict_language(empty, F.col("text")).alias("p")).collect()} == {"und"}
 
 
+def test_language_made_up_of_copies(spark):
+    draw = random.Random(8)
+    texts = [sentence(draw) for _ in range(40)]
+    docs = spark.createDataFrame([(t, "aa") for t in texts * 200], "text string, lang string")
+    assert set(fit_language(docs, max_rows_per_lang=20).languages) == {"aa"}
+    assert len(fit_language(docs, max_rows_per_lang=20).languages) == 4
+
+
 def labelled(spark, mark):
     draw = random.Random(2)
     rows = []
