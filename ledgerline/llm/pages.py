@@ -27,13 +27,19 @@ DROPPED = {
     *("head", "title", "script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas"),
     *("nav", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu", "audio", "video"),
 }
-# Words in a class, id or role that say the same of any element.
+# Names in a class, id or role that say the same of any element.
 DROPPED_NAMES = {
     *("ad", "ads", "advert", "advertisement", "sponsored", "promo", "banner", "cookie", "consent", "notice"),
     *("nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer", "complementary"),
     *("comments", "comment", "replies", "respond", "newsletter", "subscribe", "share", "social", "popup", "modal"),
     *("related", "search", "contentinfo", "dialog", "alert"),
 }
+# Words that may stand beside these in a compound name, as in site-footer. Any other word makes the
+# name say something else: has-sidebar and no-comments describe the element that holds the text.
+BESIDE_NAMES = {
+    *("site", "global", "top", "bottom", "area", "bar", "box", "list", "links", "buttons", "widget", "container"),
+    *("wrapper", "section", "block", "form", "posts", "signup"),
+}
 INLINE = {
     *("a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img"),
     *("ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time"),
@@ -46,6 +52,19 @@ NAME = re.compile("[a-z]+")
 MAIN = re.compile(r"<(article|main)[\s>/]", re.I)
 
 
+def _names_dropped(value: str) -> bool:
+    """Whether one of the names in a class, id or role says that the element isn't main text."""
+    for name in value.lower().split():
+        words = set(NAME.findall(name))
+        if not words.isdisjoint(DROPPED_NAMES) and words <= DROPPED_NAMES | BESIDE_NAMES:
+            return True
+    return False
+
+
+class _MainFound(Exception):
+    """Ends a parse that only asks whether there is a main region."""
+
+
 class _Blocks(HTMLParser):
     """Collects (in main region, text) for each block that isn't dropped, and dropped text apart."""
 
@@ -73,14 +92,13 @@ class _Blocks(HTMLParser):
             self.open.pop()
         _, dropped, main = self.open[-1] if self.open else ("", False, False)
         named = any(
-            k == "hidden" or (k in ("class", "id", "role") and v and not DROPPED_NAMES.isdisjoint(NAME.findall(v.lower())))
-            for k, v in attrs
+            k == "hidden" or (k in ("class", "id", "role") and v and _names_dropped(v)) for k, v in attrs
         )
         drops = dropped or tag in DROPPED or (tag == "header" and not main) or (named and tag not in ("html", "body"))
         if drops and not dropped:
             self.end_block()
         if tag not in INLINE or drops != dropped:
-            self.open.append((tag, drops, main or tag in ("article", "main")))
+            self.open.append((tag, drops, main or (tag in ("article", "main") and not drops)))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE or (self.open and self.open[-1][0] == tag):
@@ -102,6 +120,27 @@ def _blocks(html: str | None) -> list[tuple[bool, bool, str]]:
     return parser.blocks
 
 
+class _FirstMain(_Blocks):
+    def end_block(self) -> None:
+        super().end_block()
+        if self.blocks and self.blocks[-1][1]:
+            raise _MainFound
+
+
+def _declares_main(html: str | None) -> bool:
+    """Whether the page has text in a main region; reads no further than to the first."""
+    if not html or not MAIN.search(html):
+        return False
+    parser = _FirstMain()
+    try:
+        parser.feed(html)
+        parser.close()
+        parser.end_block()
+    except _MainFound:
+        return True
+    return False
+
+
 def _tokens(texts: list[str]) -> np.ndarray:
     return word_hashes([w.encode("utf-8", "replace") for t in texts for w in t.split()])
 
@@ -151,13 +190,17 @@ def main_text(pages: DataFrame, key: str = "page_id", run: int = 8) -> DataFrame
 
     Blocks keep the page's order and are joined by two line ends; white space within one becomes a
     space. A page with an <article> or <main> gives all of that but what its markup excludes, even
-    text that other pages share, since copied articles are content. Any other page gives its
+    text that other pages share, since copied articles are content. One inside an excluded element,
+    such as a reader's comment, doesn't count. Any other page gives its
     remaining text without the stretches of `run` tokens or more that repeat on distinct pages of
     its host. Null pages give an empty text. Rows that are equal count as one page.
     """
     source = pages.select(F.col(key).alias("_key"), "url", "html", url_host(F.col("url")).alias("_host"))
     source = source.withColumn("_page", F.xxhash64("_key", "url", "html"))
-    declared = F.coalesce(F.col("html").rlike(f"(?i){MAIN.pattern}"), F.lit(True))
+
+    @F.pandas_udf("boolean")
+    def declares(htmls: pd.Series) -> pd.Series:
+        return pd.Series([_declares_main(h) for h in htmls], dtype=bool)
 
     @F.pandas_udf("string")
     def text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -170,14 +213,15 @@ def main_text(pages: DataFrame, key: str = "page_id", run: int = 8) -> DataFrame
         .agg(F.min("_page").alias("_low"), F.max("_page").alias("_high"))
         .where(F.col("_low") != F.col("_high"))
     )
-    loose = source.where(~declared)
+    split = source.withColumn("_declared", declares.asNondeterministic()("html"))
+    loose = split.where(~F.col("_declared"))
     undecided = loose.select("_host", "_page", F.inline(_suffix_keys(run)(F.col("html")))).join(
         shared, ["_host", "suffix"], "left_semi"
     )
     repeats = undecided.groupBy("_page").agg(F.collect_set("start").alias("_repeated"))
     no_repeats = F.lit(None).cast("array<int>").alias("_repeated")
     columns = ["_key", "url", "html"]
-    both = source.where(declared).select(*columns, no_repeats).union(
+    both = split.where("_declared").select(*columns, no_repeats).union(
         loose.join(repeats, "_page", "left").select(*columns, "_repeated")
     )
     found = both.select(F.col("_key").alias(key), "url", text.asNondeterministic()("html", "_repeated").alias("text"))

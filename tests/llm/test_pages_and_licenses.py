@@ -30,6 +30,21 @@ def test_main_text(spark):
     assert main_text(pages.limit(0)).count() == 0
 
 
+def test_names_that_only_mention_other_parts(spark):
+    body = "<body><div class='site-footer'>f</div><{0} class='{1}'><p>text of {1}</p></{0}></body>"
+    names = ["content has-sidebar", "post no-comments", "comments", "post cookie-notice"]
+    rows = [(10 * i + k, f"https://{i}{k}.example/", body.format(t, c)) for i, c in enumerate(names) for k, t in enumerate(["div", "article"])]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {10 * i + k: f"text of {c}" if i < 2 else "" for i, c in enumerate(names) for k in (0, 1)}
+
+
+def test_articles_in_comments_are_not_the_main_region(spark):
+    page = "<body><div><p>{}</p><p>n{} only here</p></div><div class='comments'><article>me too</article></div></body>"
+    rows = [(i, f"https://b.example/{i}", page.format(NOTE, i)) for i in range(2)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {0: "n0 only here", 1: "n1 only here"}
+
+
 def test_url_rules_and_reputation(spark):
     rules = [Rule("allow", "com"), Rule("block", "bad.com", "/x/"), Rule("allow", "www.bad.com", "/x/"), Rule("block", "org", "/spam/")]
     urls = [
