@@ -40,6 +40,48 @@ TEMPLATES = {
     ),
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "All rights reserved": "All rights reserved.",
+    "BSD (short)": "Released under the BSD License.",
+    "ISC": "Released under the ISC License.",
+    "ISC (text)": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
+    ),
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "GPL-2.0 (program)": (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version."
+    ),
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "CC-BY-4.0": "Licensed under CC BY 4.0.",
+    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
+    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
+    "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0.",
+}
+# Phrases that tell a license from others with a similar notice. A copy must hold each without a change.
+TELLING = {
+    "MIT": ("MIT",),
+    "BSD (short)": ("BSD",),
+    "ISC": ("ISC",),
+    "Apache-2.0": ("Apache", "2.0"),
+    "MPL-2.0": ("Mozilla", "2.0"),
+    "GPL-3.0": ("GNU General", "version 3"),
+    "GPL-3.0 (program)": ("GNU General", "version 3"),
+    "GPL-2.0": ("GNU General", "version 2"),
+    "GPL-2.0 (program)": ("GNU General", "version 2"),
+    "LGPL-2.1": ("GNU Lesser", "version 2.1"),
+    "LGPL-3.0": ("GNU Lesser", "version 3"),
+    "AGPL-3.0": ("GNU Affero", "version 3"),
+    "CC-BY-4.0": ("BY 4.0",),
+    "CC-BY-NC-4.0": ("BY-NC 4.0",),
+    "CC-BY-SA-4.0": ("BY-SA 4.0",),
+    "CC-BY-ND-4.0": ("BY-ND 4.0",),
+    "CC-BY-NC-SA-4.0": ("BY-NC-SA 4.0",),
+    "CC-BY-NC-ND-4.0": ("BY-NC-ND 4.0",),
 }
 
 
@@ -88,7 +130,30 @@ def aligned(template: list[str], text: list[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def _scan(text: str | None, templates: dict[str, list[str]], words: frozenset, least: float) -> list[dict]:
+def _places(phrase: list[str], words: list[str]) -> list[int]:
+    return [i for i, w in enumerate(words) if w == phrase[0] and words[i : i + len(phrase)] == phrase]
+
+
+def _around(template: list[str], telling: list[list[str]], tokens: list[str]) -> list[tuple[int, int]]:
+    """The best alignment that holds every telling phrase whole, built around each place of the first."""
+    spans = [(_places(p, template)[0], len(p)) for p in telling]
+    (at, width), size, best = spans[0], len(template), []
+    for place in _places(telling[0], tokens):
+        low, end = max(0, place - at - size), place + width
+        pairs = [(i, low + j) for i, j in aligned(template[:at], tokens[low:place])]
+        pairs += [(at + i, place + i) for i in range(width)]
+        rest = tokens[end : end + 2 * size - at - width]
+        pairs += [(at + width + i, end + j) for i, j in aligned(template[at + width :], rest)]
+        found = dict(pairs)
+        whole = all(a in found and all(found.get(a + i) == found[a] + i for i in range(n)) for a, n in spans)
+        if whole and len(pairs) > len(best):
+            best = pairs
+    return best
+
+
+def _scan(
+    text: str | None, templates: dict[str, list[str]], telling: dict[str, list[list[str]]], words: frozenset, least: float
+) -> list[dict]:
     tokens = WORD.findall((text or "").lower())
     present = words.intersection(tokens)
     out = []
@@ -96,6 +161,12 @@ def _scan(text: str | None, templates: dict[str, list[str]], words: frozenset, l
         need = least * len(template)
         if not template or sum(w in present for w in template) < need:
             continue  # even a perfect order can't reach the coverage
+        if name in telling:
+            pairs = _around(template, telling[name], tokens)
+            if pairs and len(pairs) >= need:
+                place = {"first_word": pairs[0][1], "end_word": pairs[-1][1] + 1}
+                out.append({"license": name, "coverage": len(pairs) / len(template), **place})
+            continue
         own, size = set(template), len(template)
         at = np.flatnonzero(np.fromiter((w in own for w in tokens), bool, len(tokens)))
         best = (0, 0, 0)
@@ -118,14 +189,18 @@ def scan_licenses(
     """One row per document and license that it holds: key, license, coverage, first_word, end_word.
 
     The place is that of the best copy, in words. Letter case and punctuation don't count. A copy may
-    hold up to the template's length in added words. Null and empty texts hold no license.
+    hold up to the template's length in added words. The built-in templates also ask for the words
+    that tell a license apart, such as its name and version. Null and empty texts hold no license.
     """
     split = {name: WORD.findall(t.lower()) for name, t in (TEMPLATES if templates is None else templates).items()}
+    telling = {
+        name: [WORD.findall(p.lower()) for p in phrases] for name, phrases in (TELLING if templates is None else {}).items()
+    }
     words = frozenset(w for t in split.values() for w in t)
 
     @F.pandas_udf("array<struct<license:string,coverage:double,first_word:int,end_word:int>>")
     def scan(texts: pd.Series) -> pd.Series:
-        return pd.Series([_scan(t, split, words, min_coverage) for t in texts])
+        return pd.Series([_scan(t, split, telling, words, min_coverage) for t in texts])
 
     return docs.select(F.col(key).alias("_key"), F.inline(scan.asNondeterministic()(F.col("text")))).withColumnRenamed(
         "_key", key

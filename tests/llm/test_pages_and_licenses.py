@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerline.llm.licenses import aligned, scan_licenses
+from ledgerline.llm.licenses import TEMPLATES, aligned, scan_licenses
 from ledgerline.llm.pages import main_text
 from ledgerline.llm.urls import Rule, filter_urls
 
@@ -81,3 +81,14 @@ def test_license_scan(spark):
     assert found[1].coverage == 1.0 and found[1].first_word > 5000
     assert aligned("a b c d e".split(), "a d b x c e".split()) == [(0, 0), (1, 2), (2, 4), (4, 5)]
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_similar_notices_keep_their_own_names(spark):
+    names = list(TEMPLATES)
+    texts = [f"some words {TEMPLATES[n]} more words" for n in names]
+    texts += [f"{TEMPLATES['CC-BY-NC-4.0']} {TEMPLATES['CC-BY-4.0']}", "Released under the XYZ License."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [set() for _ in texts]
+    for r in scan_licenses(docs).collect():
+        found[r.doc_id].add(r.license.split(" (")[0])  # a notice may fit two forms of one license
+    assert found == [*({n.split(" (")[0]} for n in names), {"CC-BY-NC-4.0", "CC-BY-4.0"}, set()]
