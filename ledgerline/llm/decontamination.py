@@ -1,9 +1,10 @@
 """Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
 
 A document that holds a copy of a test item, even an edited one, shares some word n-grams with it.
-The n-grams of the items are counted over all documents, and of every few neighbouring ones in an
-item only the rarest seeds a comparison, so common phrases cost nothing. Around each seed the item
-is aligned with the document word by word, which scores copies with changed, added or lost words.
+The n-grams of the items are counted over all documents, and each one that occurs seeds a comparison,
+the rarest first. Around a seed the item is aligned with the document word by word, which scores
+copies with changed, added or lost words. Seeds that an earlier alignment covers cost nothing, and
+common phrases little: where too few of the item's words are near, nothing is aligned.
 """
 
 from __future__ import annotations
@@ -84,12 +85,9 @@ def _count_seeds(known: np.ndarray, n: int):
     return count
 
 
-def _rarest(index: SeedIndex, counts: np.ndarray, run: int) -> SeedIndex:
-    """Keeps, of every `run` neighbouring n-grams of an item, the one that fewest documents hold."""
-    order = np.lexsort((index.start, counts, index.start // run, index.item))
-    part = np.stack([index.item[order], index.start[order] // run], 1)
-    first = np.append(True, (part[1:] != part[:-1]).any(1)) if len(part) else np.empty(0, bool)
-    kept = np.sort(order[first])
+def _held(index: SeedIndex, counts: np.ndarray) -> SeedIndex:
+    """Keeps the n-grams that some document holds."""
+    kept = np.flatnonzero(counts)
     return SeedIndex(index.grams[kept], index.item[kept], index.start[kept], index.items, index.ids, counts[kept])
 
 
@@ -155,14 +153,13 @@ def contaminated(
     item_key: str = "item_id",
     n: int = 5,
     min_score: float = 0.7,
-    run: int = 2,
     block_items: int = 20_000,
 ) -> DataFrame:
     """One row per document and test item that it holds: key, item_key, score and end_word.
 
     `score` is the alignment score as a share of that of an exact copy. At the default minimum, a
-    copy may have up to a fifth of its words replaced. Every copy that keeps n + 2 * (run - 1) words
-    in a row is compared. `end_word` is where the best copy ends in the document, in words. Items
+    copy may have up to a fifth of its words replaced. Every copy that keeps n words in a row is
+    compared. `end_word` is where the best copy ends in the document, in words. Items
     with fewer than n words and null texts match nothing. Items are handled in blocks of about
     block_items rows, each broadcast on its own, so the test set may have any size.
     """
@@ -181,7 +178,7 @@ def contaminated(
         partial = texts.select("text").mapInPandas(_count_seeds(known, n), "gram long, n long")
         for r in partial.groupBy("gram").agg(F.sum("n").alias("n")).collect():  # one row per seed at most
             counts[r.gram] = r.n
-        seeds = _rarest(index, counts[np.searchsorted(known, index.grams)], run)
+        seeds = _held(index, counts[np.searchsorted(known, index.grams)])
         if not len(seeds.grams):
             continue
         found = found.union(texts.mapInPandas(_find(seeds, n, min_score), schema))

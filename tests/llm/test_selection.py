@@ -121,6 +121,16 @@ def test_leaks_found_exact_and_edited(spark):
     assert contaminated(docs.limit(0), tests).count() == 0
 
 
+def test_every_intact_run_of_words_finds_its_copy(spark):
+    item = [f"w{i}" for i in range(41)]
+    edited = ["other" if i % 6 == 5 else w for i, w in enumerate(item)]
+    docs = spark.createDataFrame([(1, " ".join(edited))], "doc_id long, text string")
+    tests = spark.createDataFrame([(8, " ".join(item))], "item_id long, text string")
+    found = contaminated(docs, tests).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 8)]
+    assert found[0].score == (35 * 2 - 6) / 82
+
+
 def test_copy_after_a_loose_end_of_the_item(spark):
     item = [f"w{i}" for i in range(40)]
     docs = spark.createDataFrame([(1, " ".join(item[-10:] + item))], "doc_id long, text string")
