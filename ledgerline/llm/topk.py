@@ -9,24 +9,19 @@ Reading stops once that proves that few rows can be among the best; those are sc
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.vector_blocks import matrix, search_blocks, whole_vectors
+
 # Reading first stops at this part of the highest impact, then each time at a part of that.
 FIRST_CUT, NEXT_CUT = 64, 2
 # One row in so many may be left to score exactly; that is cheaper than to read on.
 FEW = 10
 
 
-def scaled(vector: Column, scale: int) -> Column:
-    """floor(scale * x) of each component as a double."""
-    return F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-
-
 class _Block:
     """Rows of one block, and for every component its postings: the rows in order of their value."""
 
@@ -69,23 +64,18 @@ class _Block:
 
 
 def _search(k: int):
-    def search(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(rows) and len(queries):
-            dims = max(rows["v"].map(len).max(), queries["v"].map(len).max(), 1)
-
-            def matrix(vectors: pd.Series) -> np.ndarray:
-                out = np.zeros((len(vectors), dims), np.int64)
-                for i, v in enumerate(vectors):
-                    out[i, : len(v)] = v
-                return out
-
-            block = _Block(rows["id"].to_numpy(np.int64), matrix(rows["v"]))
+    def build(rows: pd.DataFrame):
+        block = _Block(rows["id"].to_numpy(np.int64), matrix(rows["v"]))
+
+        def answer(queries: pd.DataFrame) -> pd.DataFrame:
+            found = []
             for q, v in zip(queries["id"].tolist(), matrix(queries["v"]), strict=True):
                 found += [(q, i, s) for i, s in block.best(v, k, q).tolist()]
-        return pd.DataFrame(found, columns=["query_id", "id", "score"])
+            return pd.DataFrame(found, columns=["query_id", "id", "score"])
 
-    return search
+        return answer
+
+    return build
 
 
 def top_k(
@@ -96,31 +86,18 @@ def top_k(
     k: int = 5,
     scale: int = 256,
     block_rows: int = 16_384,
-    block_queries: int = 4_096,
 ) -> DataFrame:
     """(query_id, rank, key, score): for each query its k highest inner products with other rows.
 
     Components are turned into floor(scale * x) first and scores are exact for products below 2^63.
     Ties go to the smaller key. Rows without a key and vectors that are null or hold a null or
-    non-finite component take no part. Shorter vectors count as if filled up with zeros. Every block
-    of queries meets every block of rows in a task of its own, whose memory the two sizes bound.
+    non-finite component take no part. Shorter vectors count as if filled up with zeros. A query never
+    meets rows with its own key. Rows that share a key count one by one, but queries that share one
+    count once, as the one with the smallest vector.
     """
-
-    def usable(df: DataFrame) -> DataFrame:
-        sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        return df.where(F.col(key).isNotNull() & sound).select(F.col(key).alias("id"), scaled(F.col(vector), scale).alias("v"))
-
-    rows, asked = usable(vectors), usable(queries)
-    row_blocks = max(1, -(-rows.count() // block_rows))
-    query_blocks = max(1, -(-asked.count() // block_queries))
-
-    def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        mine = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias(own)
-        return df.select("id", "v", mine, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
-
-    left = dealt(rows, "rb", row_blocks, "qb", query_blocks).groupBy("rb", "qb")
-    right = dealt(asked, "qb", query_blocks, "rb", row_blocks).groupBy("rb", "qb")
-    found = left.cogroup(right).applyInPandas(_search(k), "query_id long, id long, score long")
+    rows = whole_vectors(vectors, key, vector, scale).checkpoint()
+    asked = whole_vectors(queries, key, vector, scale).groupBy("id").agg(F.min("v").alias("v"))
+    found = search_blocks(rows, asked, block_rows, _search(k), "query_id long, id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(key), "score")

@@ -158,7 +158,7 @@ def test_top_k_matches_brute_force(spark):
     odd = [(900, None, 1), (950, [None] * 12, 1), (1000, [float("nan")] * 12, 1), (1050, [float("inf")] * 12, 1)]
     vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, score int")
     found = defaultdict(list)
-    for r in top_k(vectors, vectors.where("vec_id % 50 = 0"), block_rows=200, block_queries=5).orderBy("query_id", "rank").collect():
+    for r in top_k(vectors, vectors.where("vec_id % 50 = 0"), block_rows=200).orderBy("query_id", "rank").collect():
         found[r.query_id].append((r.vec_id, r.score))
     whole = np.floor(x * 256).astype(int)
     for q in range(0, 700, 50):
