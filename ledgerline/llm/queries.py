@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.decontamination import contaminated
 from ledgerline.llm.language import fit_language, predict_language
+from ledgerline.llm.lexical import ranked_documents
 from ledgerline.llm.licenses import scan_licenses
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.pages import main_text
@@ -16,6 +17,7 @@ from ledgerline.llm.simhash import near_duplicates
 from ledgerline.llm.topk import top_k
 from ledgerline.llm.toxicity import fit_toxicity, toxicity_score
 from ledgerline.llm.urls import ALLOW, BLOCK, Rule, filter_urls
+from ledgerline.llm.vector_copies import near_copies
 from ledgerline.session import shared_work_root
 
 TOXIC = 0.5
@@ -99,3 +101,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector."""
     vectors = _table(spark, folder, "embeddings")
     return top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def vector_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near copies every vector has, and which vector stands for its group."""
+    return near_copies(_table(spark, folder, "embeddings"))
+
+
+def benchmark_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that rank highest for each test item."""
+    return ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
