@@ -88,6 +88,11 @@ def timestamp_format(c: Column | str) -> Column:
     )
 
 
+def utc_day(c: Column | str) -> Column:
+    """The day of a time in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86_400).cast("int"))
+
+
 def parse_decimal(c: Column | str) -> Column:
     """A plain decimal text as double, or null.  inf, NaN, '$5.00', '1,200.00', 'two' and '1e999' give null."""
     text = null_if_missing(c)

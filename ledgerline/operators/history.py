@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.fields import normal_key, trim_white_space
+from ledgerline.functions.fields import normal_key, trim_white_space, utc_day
 from ledgerline.operators.reports import backfill_daily, latest_date
 
 # Columns that make up a staged sale's content: everything but the row id and load time.
@@ -127,10 +127,9 @@ def report_completeness(staged: DataFrame) -> DataFrame:
     Batches loaded twice count once. loaded_on is the UTC day of created_at; totals are those of all rows
     loaded up to it, and share is their part of the units loaded so far in all (null if those are 0).
     """
-    loaded_on = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86_400).cast("int"))
     loads = (
         staging_repair(staged)
-        .groupBy("date", "channel", loaded_on.alias("loaded_on"))
+        .groupBy("date", "channel", utc_day("created_at").alias("loaded_on"))
         .agg(F.sum("quantity").alias("_units"), F.sum("total_revenue").alias("_revenue"))
     )
     everything = Window.partitionBy("date", "channel")

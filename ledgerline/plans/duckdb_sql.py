@@ -470,3 +470,78 @@ def _spelt(column: str) -> str:
 UNIFY_STAGED_KEYS_SQL = f"""WITH {_spelt('channel')}, {_spelt('product_id')}
 SELECT s.* REPLACE (c.spelling AS channel, p.spelling AS product_id)
 FROM staged_history s JOIN channel_new c USING (id) JOIN product_id_new p USING (id)"""
+
+
+def _staged_batch_of(table: str) -> str:
+    """The clean rows of a table of landed rows, cleaned as a batch of its own, in stored types."""
+    return f"(WITH {CLEANING_CTES.replace('FROM sale_rows', f'FROM {table}')}, {_STAGED_BATCH_CTE} SELECT * FROM batch)"
+
+
+MAINTAIN_SALES_TOTALS_SQL = f"""
+SELECT "date", channel, product_id, count(*) AS rows, {_UNITS}
+FROM (SELECT "date", channel, product_id, quantity, total_revenue FROM staged_history
+      UNION ALL SELECT "date", channel, product_id, quantity, total_revenue FROM {_staged_batch_of('sale_rows')}
+      UNION ALL SELECT "date", channel, product_id, quantity, total_revenue FROM {_staged_batch_of('next_delivery')})
+GROUP BY ALL"""
+
+RELOAD_SALE_DAYS_SQL = f"""
+WITH conformed AS ({CONFORM_STORED_TYPES_SQL}),
+days AS (SELECT "date" FROM conformed GROUP BY "date" HAVING NOT bool_or(refused))
+SELECT "date" AS report_date, channel, {_UNITS} FROM conformed WHERE "date" IN (FROM days) GROUP BY ALL
+UNION ALL
+SELECT report_date, channel, total_sales, total_revenue FROM reporting_daily WHERE report_date NOT IN (FROM days)"""
+
+TOP_PRODUCTS_BETWEEN_SQL = f"""
+WITH {_DAY_CTE},
+sold AS (SELECT product_id, {_UNITS} FROM staged_history, day WHERE "date" BETWEEN d - 29 AND d GROUP BY product_id)
+SELECT CAST(row_number() OVER (ORDER BY total_sales DESC, total_revenue DESC, product_id) AS INTEGER) AS rank, *
+FROM sold QUALIFY rank <= 5"""
+
+NOWCAST_DAILY_TOTALS_SQL = f"""
+WITH repaired AS ({STAGING_REPAIR_SQL}),
+lagged AS (SELECT *, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS loaded FROM repaired),
+newest AS (SELECT max(loaded) AS day, max(loaded - "date") AS longest FROM lagged),
+steps AS (SELECT unnest(range(0, longest)) AS k FROM newest),
+growth AS (
+  SELECT k, coalesce(sum(quantity) FILTER (WHERE loaded - "date" <= k + 1)
+         / nullif(CAST(sum(quantity) FILTER (WHERE loaded - "date" <= k) AS DOUBLE), 0), 1) AS growth
+  FROM steps, newest, lagged WHERE newest.day - "date" >= k + 1 GROUP BY k),
+totals AS (SELECT "date", channel, {_UNITS} FROM repaired GROUP BY ALL),
+factors AS (
+  SELECT days."date", coalesce(product(growth), 1) AS factor
+  FROM (SELECT DISTINCT "date" FROM totals) days CROSS JOIN newest LEFT JOIN growth ON k >= newest.day - days."date" GROUP BY ALL)
+SELECT totals.*, factor, total_sales * factor AS expected_sales, CAST(total_revenue AS DOUBLE) * factor AS expected_revenue
+FROM totals JOIN factors USING ("date")"""
+
+REVENUE_CHANGE_DRIVERS_SQL = f"""
+WITH repaired AS ({STAGING_REPAIR_SQL}), {_DAY_CTE},
+products AS (
+  SELECT channel, product_id,
+         coalesce(sum(quantity) FILTER (WHERE "date" > d - 7), 0) AS u1, coalesce(sum(quantity) FILTER (WHERE "date" <= d - 7), 0) AS u0,
+         coalesce(sum(total_revenue) FILTER (WHERE "date" > d - 7), 0) AS r1, coalesce(sum(total_revenue) FILTER (WHERE "date" <= d - 7), 0) AS r0
+  FROM repaired, day WHERE "date" BETWEEN d - 13 AND d GROUP BY ALL)
+SELECT channel, CAST(sum(r0) AS DECIMAL(18, 2)) AS revenue_before, CAST(sum(r1) AS DECIMAL(18, 2)) AS revenue_now,
+       coalesce(sum((u1 - u0) * (CAST(r0 AS DOUBLE) / u0)) FILTER (WHERE u0 <> 0 AND u1 <> 0), 0) AS volume_effect,
+       coalesce(sum((CAST(r1 AS DOUBLE) / u1 - CAST(r0 AS DOUBLE) / u0) * u1) FILTER (WHERE u0 <> 0 AND u1 <> 0), 0) AS price_effect,
+       CAST(coalesce(sum(r1) FILTER (WHERE u0 = 0 OR u1 = 0), 0) AS DECIMAL(18, 2)) AS new_products,
+       CAST(-coalesce(sum(r0) FILTER (WHERE u0 = 0 OR u1 = 0), 0) AS DECIMAL(18, 2)) AS lost_products
+FROM products GROUP BY channel"""
+
+_TESTED_NUMBER = "CASE column_name WHEN 'quantity' THEN quantity WHEN 'price_per_unit' THEN price_per_unit END"
+_TESTED_TEXT = " ".join(f"WHEN '{c}' THEN {c}" for c in ("product_id", "r.channel", "store_id", "note")).replace("'r.", "'")
+
+APPLY_SALE_RULES_SQL = f"""
+WITH {CLEANING_CTES},
+r AS (SELECT row_number() OVER () AS n, {PARSED_COLS_SQL} FROM deduped),
+tested AS (
+  SELECT n, rule_id, CASE
+    WHEN "check" = 'filled' THEN CASE column_name WHEN 'timestamp' THEN "timestamp" IS NULL WHEN 'quantity' THEN quantity IS NULL
+      WHEN 'price_per_unit' THEN price_per_unit IS NULL {_TESTED_TEXT.replace(' WHEN', ' IS NULL WHEN')} IS NULL END
+    WHEN "check" = 'above' THEN {_TESTED_NUMBER} <= {_dec('value')}
+    WHEN "check" = 'at_least' THEN {_TESTED_NUMBER} < {_dec('value')}
+    WHEN "check" = 'at_most' THEN {_TESTED_NUMBER} > {_dec('value')}
+    WHEN "check" = 'longest' AND regexp_full_match(value, '[0-9]+')
+      THEN length(CASE column_name {_TESTED_TEXT} END) > TRY_CAST(value AS HUGEINT) END AS breaks
+  FROM r JOIN sale_rules s ON s.channel IS NULL OR s.channel = r.channel)
+SELECT {PARSED_COLS_SQL}, broken
+FROM r JOIN (SELECT n, list(rule_id ORDER BY rule_id) AS broken FROM tested WHERE breaks GROUP BY n) USING (n)"""

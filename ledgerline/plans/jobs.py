@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import batch_checks as checks
-from ledgerline.operators import deliveries, history, reports
+from ledgerline.operators import deliveries, fences, history, reports, rules, trends
 from ledgerline.operators.cleaning import CleanRun, batch_from_sale_rows
 from ledgerline.operators.forecast import forecast_channel_units as _forecast
+from ledgerline.plans import upkeep
 from ledgerline.plans.etl import (
     backfill_reports,
     generate_reports,
@@ -28,9 +29,10 @@ from ledgerline.plans.etl import (
     run_batch,
     run_landing,
 )
-from ledgerline.schemas import REPORTING_COLUMNS, STAGING_COLUMNS
-from ledgerline.session import new_run_folder
+from ledgerline.schemas import REPORTING_COLUMNS, STAGING_COLUMNS, TOP_K
+from ledgerline.session import new_run_folder, shared_work_root
 from ledgerline.sources import landing
+from ledgerline.sources.catalog import QUANTITIES, REPORTING, STAGING, SalesCatalog, new_catalog
 from ledgerline.sources.store import SalesStore, conform_staging_types
 
 log = logging.getLogger("ledgerline")
@@ -160,6 +162,27 @@ def recover_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recovered
 
 
+def apply_sale_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed sales that break a rule of the rules table; rules that can't be used are written as a report."""
+    run = _run(spark, tables_dir, persist=False)
+    rule_table = table(spark, tables_dir, "sale_rules")
+    broken, unusable = rules.apply_rules(run.deduplicated, rule_table)
+    if unusable:
+        log.warning("unusable sale rules: %s", [r["rule_id"] for r in unusable])
+        store = SalesStore(spark, new_run_folder(spark, "sale_rules"))
+        store.write_report(spark.createDataFrame(unusable, rule_table.schema), "unusable_rules", [F.col("rule_id")])
+    return broken
+
+
+def rolling_quantity_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quantity fence of each landing day over 30 days, from the summaries stored per day."""
+    landed = table(spark, tables_dir, "sale_rows")
+    valid = fences.with_landing_day(_run(spark, tables_dir).valid, landed)
+    catalog = new_catalog(spark, new_run_folder(spark, "fences"))
+    catalog.replace(QUANTITIES, fences.landing_summaries(valid))
+    return fences.with_dropped(fences.rolling_fences(catalog.read(QUANTITIES)), valid)
+
+
 # ----- deliveries -----
 
 
@@ -178,6 +201,39 @@ def load_next_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.reporting().select("report_date", "channel", "total_sales", "total_revenue")
 
 
+def maintain_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals per day, channel and product after two deliveries were added to those of the history."""
+    catalog = new_catalog(spark, new_run_folder(spark, "totals"))
+    upkeep.start_totals(catalog, _staged(spark, tables_dir))
+    for delivery in ("sale_rows", "next_delivery"):
+        run = CleanRun(batch_from_sale_rows(table(spark, tables_dir, delivery)))
+        upkeep.load_sales(catalog, run.clean, delivery)
+        run.unpersist()
+    return upkeep.stored_totals(catalog)
+
+
+def _seeded_catalog(spark: SparkSession, tables_dir: str, name: str) -> SalesCatalog:
+    """A catalog of its own that starts with the staging history and the reporting table."""
+    catalog = new_catalog(spark, new_run_folder(spark, name))
+    catalog.replace(STAGING, _staged(spark, tables_dir))
+    catalog.replace(REPORTING, table(spark, tables_dir, "reporting_daily"))
+    return catalog
+
+
+def reload_sale_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reporting after the landed batch, a corrected export of whole days, has replaced those days."""
+    catalog = _seeded_catalog(spark, tables_dir, "reload")
+    store = SalesStore(spark, new_run_folder(spark, "reload_files"))
+    run = _run(spark, tables_dir)
+    store.write_rejects(run.rejects)
+    days, refused = upkeep.reload_days(catalog, run.clean)
+    run.unpersist()
+    log.info("reloaded %d days", len(days))
+    if not refused.isEmpty():
+        store.write_report(refused, "refused_days", [F.col("date")])
+    return catalog.read(REPORTING).select("report_date", "channel", "total_sales", "total_revenue")
+
+
 # ----- landing files -----
 
 
@@ -324,6 +380,27 @@ def top5_products_report(spark: SparkSession, tables_dir: str, day: dt.date | st
     return top
 
 
+def top_products_between(
+    spark: SparkSession, tables_dir: str, first: dt.date | None = None, last: dt.date | None = None, k: int = TOP_K
+) -> DataFrame:
+    """The best-selling products from first to last, by default the 30 days up to the latest staged day."""
+    staged = _staged(spark, tables_dir)
+    last = last or _day(staged, None) or dt.date.min
+    first = first or max(last, dt.date.min + dt.timedelta(29)) - dt.timedelta(29)
+    catalog = new_catalog(spark, new_run_folder(spark, "top_between"))
+    upkeep.start_totals(catalog, staged)
+    return upkeep.top_products_between(catalog, first, last, k)
+
+
+def nowcast_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_work_root(spark)  # so that there is a folder for checkpoints
+    return trends.nowcast_daily_totals(_staged(spark, tables_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, tables_dir: str, day: dt.date | str | None = None) -> DataFrame:
+    return trends.revenue_change_drivers(_staged(spark, tables_dir), day)
+
+
 def product_sales_for_day(spark: SparkSession, tables_dir: str, day: dt.date | str | None = None) -> DataFrame:
     staged = _staged(spark, tables_dir)
     return reports.product_sales(staged, _day(staged, day))

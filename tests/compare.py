@@ -9,7 +9,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["sale_rows", "landing_lines", "staged_history", "reporting_daily", "next_delivery"]
+TABLES = ["sale_rows", "landing_lines", "staged_history", "reporting_daily", "next_delivery", "sale_rules"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

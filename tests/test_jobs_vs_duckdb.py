@@ -61,6 +61,12 @@ CASES = {
     "recover_rejects": (jobs.recover_rejects, sql.RECOVER_REJECTS_SQL),
     "report_completeness": (jobs.report_completeness, sql.REPORT_COMPLETENESS_SQL),
     "unify_staged_keys": (jobs.unify_staged_keys, sql.UNIFY_STAGED_KEYS_SQL),
+    "maintain_sales_totals": (jobs.maintain_sales_totals, sql.MAINTAIN_SALES_TOTALS_SQL),
+    "reload_sale_days": (jobs.reload_sale_days, sql.RELOAD_SALE_DAYS_SQL),
+    "top_products_between": (jobs.top_products_between, sql.TOP_PRODUCTS_BETWEEN_SQL),
+    "nowcast_daily_totals": (jobs.nowcast_daily_totals, sql.NOWCAST_DAILY_TOTALS_SQL),
+    "revenue_change_drivers": (jobs.revenue_change_drivers, sql.REVENUE_CHANGE_DRIVERS_SQL),
+    "apply_sale_rules": (jobs.apply_sale_rules, sql.APPLY_SALE_RULES_SQL),
     "product_price_changes": (jobs.product_price_changes, sql.PRODUCT_PRICE_CHANGES_SQL),
 }
 
