@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.schemas import MISSING_TOKENS
 
-# M/d/yyyy H:mm, month first, 1-2 digit month, day and hour, 2-digit minute.
-MONTH_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
+# M/d/yyyy H:mm or d/M/yyyy H:mm: 1-2 digit month, day and hour, 2-digit minute.
+SLASH_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 # yyyy-MM-dd HH:mm:ss.
 ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 # A plain decimal: optional sign, digits with an optional fraction, optional exponent.
@@ -24,10 +24,12 @@ TRAILING_SPACE_PATTERN = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}
 # Leading or trailing white space of a key, U+00A0 included.
 EDGE_SPACE_PATTERN = r"^[\s\x{A0}\x{2000}-\x{200A}\x{202F}\x{3000}]+|[\s\x{A0}\x{2000}-\x{200A}\x{202F}\x{3000}]+$"
 # One CSV field, starting at the line start or just after a comma: a double-quoted run with
-# doubled quotes inside, or anything up to the next comma.  The comma is looked behind rather
+# doubled quotes inside and what follows it, or anything up to the next comma.  The comma is looked behind rather
 # than consumed, so an empty first field does not swallow the field after it.  Possessive
 # quantifiers keep the match iterative, so fields of any length cannot overflow the stack.
-CSV_FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]++|"")*+"|[^,]*+)'
+CSV_FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+# The quoted run that opens a field, and the text after its closing quote.
+QUOTED_PATTERN = r'(?s)^"((?:[^"]++|"")*+)"(.*)\z'
 
 
 def _col(c: Column | str) -> Column:
@@ -50,16 +52,20 @@ def _group(text: Column, pattern: str, i: int) -> Column:
     return F.regexp_extract(text, pattern, i).cast("int")
 
 
-def _month_first_ts(text: Column) -> Column:
+def _slash_ts(text: Column, month: int, day: int) -> Column:
     def part(i: int) -> Column:
-        return _group(text, MONTH_FIRST_PATTERN, i)
+        return _group(text, SLASH_PATTERN, i)
 
     return F.when(
-        text.rlike(MONTH_FIRST_PATTERN) & (part(3) > 0),
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0)),
+        text.rlike(SLASH_PATTERN) & (part(3) > 0),
+        F.try_make_timestamp_ntz(part(3), part(month), part(day), part(4), part(5), F.lit(0)),
     )
 
 
+def _month_first_ts(text: Column) -> Column:
+    return _slash_ts(text, month=1, day=2)
+
+
 def _iso_ts(text: Column) -> Column:
     def part(i: int) -> Column:
         return _group(text, ISO_PATTERN, i)
@@ -77,6 +83,12 @@ def parse_timestamp(c: Column | str) -> Column:
     return F.coalesce(_month_first_ts(text), _iso_ts(text))
 
 
+def parse_day_first_timestamp(c: Column | str) -> Column:
+    """As parse_timestamp, but of a date with slashes the first number is the day."""
+    text = null_if_missing(c)
+    return F.coalesce(_slash_ts(text, month=2, day=1), _iso_ts(text))
+
+
 def timestamp_format(c: Column | str) -> Column:
     """Which layout a timestamp text uses: month_first, iso, missing or unparsed."""
     c = _col(c)
@@ -88,6 +100,13 @@ def timestamp_format(c: Column | str) -> Column:
     )
 
 
+def utc_micros(ntz: Column) -> Column:
+    """Microseconds since the epoch of a zone-less time read as UTC, whatever the session zone."""
+    return F.unix_micros(
+        F.make_timestamp(F.year(ntz), F.month(ntz), F.dayofmonth(ntz), F.hour(ntz), F.minute(ntz), F.second(ntz), F.lit("UTC"))
+    )
+
+
 def utc_day(c: Column | str) -> Column:
     """The day of a time in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86_400).cast("int"))
@@ -124,8 +143,10 @@ def _quoted_csv_fields(c: Column) -> Column:
     return F.transform(
         raw,
         lambda x: F.when(
-            (F.length(x) >= 2) & x.startswith('"') & x.endswith('"'),
-            F.replace(F.substring(x, 2, F.length(x) - 2), F.lit('""'), F.lit('"')),
+            x.rlike(QUOTED_PATTERN),
+            F.concat(
+                F.replace(F.regexp_extract(x, QUOTED_PATTERN, 1), F.lit('""'), F.lit('"')), F.regexp_extract(x, QUOTED_PATTERN, 2)
+            ),
         ).otherwise(x),
     )
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.fields import normal_key, parse_decimal, parse_timestamp, timestamp_format
+from ledgerline.functions.fields import normal_key, parse_decimal, parse_timestamp, timestamp_format, utc_micros
 from ledgerline.operators.cleaning import (
     COPIES_COL,
     INVALID_COL,
@@ -152,13 +152,6 @@ def late_sales(clean: DataFrame) -> DataFrame:
     return late_rows(clean, ["source_file", "timestamp", "product_id", "channel", "date"])
 
 
-def _utc_micros(ntz: F.Column) -> F.Column:
-    """Microseconds since the epoch of a zone-less time read as UTC, whatever the session zone."""
-    return F.unix_micros(
-        F.make_timestamp(F.year(ntz), F.month(ntz), F.dayofmonth(ntz), F.hour(ntz), F.minute(ntz), F.second(ntz), F.lit("UTC"))
-    )
-
-
 def file_landing_delay(sale_rows: DataFrame) -> DataFrame:
     """Per landed file: when it landed, its first and last parsed sale time, and the delay in hours.
 
@@ -173,5 +166,5 @@ def file_landing_delay(sale_rows: DataFrame) -> DataFrame:
         F.max(ts).alias("last_sale"),
         F.count(ts).alias("timed_rows"),
     )
-    delay = (F.unix_micros("file_modified") - _utc_micros(F.col("last_sale"))) / F.lit(3_600_000_000.0)
+    delay = (F.unix_micros("file_modified") - utc_micros(F.col("last_sale"))) / F.lit(3_600_000_000.0)
     return per_file.select("file_name", "file_modified", "first_sale", "last_sale", "timed_rows", delay.alias("delay_hours"))

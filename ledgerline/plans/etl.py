@@ -9,6 +9,7 @@ of that day's channel totals.  If no row is clean nothing is staged or reported.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from ledgerline.operators.reports import (
 from ledgerline.sources.landing import Ingest, any_file_loads, ingest_lines
 from ledgerline.sources.store import SalesStore
 
+log = logging.getLogger("ledgerline")
+
 REPORT_COLUMNS = ["date", "channel", "total_sales", "total_revenue"]
 
 
@@ -63,16 +66,18 @@ def generate_reports(
     """Daily channel report and top-five products for one day of staging, written and upserted.
 
     staged defaults to the store's staging table.  With no day, the greatest staged date is
-    used.  Returns None when staging is empty; nothing is written then.
+    used.  Returns None when staging is empty; nothing is written then.  A day without rows gets
+    reports that hold a header alone.
     """
     staged = store.staging() if staged is None else staged
-    day = resolve_day(staged, day)
+    day = None if staged.isEmpty() else resolve_day(staged, day)
     if day is None:
         return None
-    daily = daily_channel_sales(staged, day)
+    store.ensure_tables()
+    daily = store.materialize(daily_channel_sales(staged, day), "daily")  # written and upserted
     top = top_products(product_sales(staged, day))
     stamp = day.isoformat()
-    daily_path = f"{store.write_daily_reports(daily)}/day={stamp}"
+    daily_path = f"{store.write_daily_reports(daily, day)}/day={stamp}"
     top_path = store.write_report(
         top, f"top5_products_{stamp}", [F.col("total_sales").desc(), F.col("total_revenue").desc(), F.col("product_id")]
     )
@@ -95,7 +100,8 @@ def run_batch(
     try:
         rejects_path = store.write_rejects(run.rejects, run_ts)
         clean = store.materialize(run.clean, "clean")
-        counts = run.run_counts()
+        counts = store.materialize(run.run_counts(), "counts")
+        log.info("run counts: %s", counts.first().asDict())
         day = latest_date(clean)
         if day is None:
             return RunResult(rejects_path, 0, None, None, counts, skipped_files)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import batch_checks as checks
-from ledgerline.operators import deliveries, fences, history, reports, rules, trends
+from ledgerline.operators import deliveries, fences, history, partners, reports, rules, trends
 from ledgerline.operators.cleaning import CleanRun, batch_from_sale_rows
 from ledgerline.operators.forecast import forecast_channel_units as _forecast
 from ledgerline.plans import upkeep
@@ -30,7 +30,7 @@ from ledgerline.plans.etl import (
     run_landing,
 )
 from ledgerline.schemas import REPORTING_COLUMNS, STAGING_COLUMNS, TOP_K
-from ledgerline.session import new_run_folder, shared_work_root
+from ledgerline.session import new_run_folder, shared_work_root, stored
 from ledgerline.sources import landing
 from ledgerline.sources.catalog import QUANTITIES, REPORTING, STAGING, SalesCatalog, new_catalog
 from ledgerline.sources.store import SalesStore, conform_staging_types
@@ -288,6 +288,42 @@ def clean_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.clean
 
 
+def _matched_partner_columns(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The partners' lines, the layout of each file, and the proposed columns."""
+    shared_work_root(spark)  # so that there is a folder for checkpoints
+    lines = table(spark, tables_dir, "partner_lines")
+    layouts = partners.partner_layouts(lines)
+    _log_skipped(layouts.where(F.col("reason").isNotNull()))
+    return lines, layouts, stored(partners.match_columns(lines, layouts, _staged(spark, tables_dir)), "partner_columns")
+
+
+def match_partner_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which column of each partner file seems to hold the sale fields that its header doesn't name."""
+    return _matched_partner_columns(spark, tables_dir)[2].drop("position")
+
+
+def load_partner_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean sales of the partners' files, with columns as proposed and dates in the order that each file uses.
+
+    Renamed columns, skipped and ambiguous files and rejected sales are written beside.
+    """
+    lines, layouts, proposals = _matched_partner_columns(spark, tables_dir)
+    headers = stored(partners.renamed_headers(layouts, proposals), "partner_headers")
+    ingest = landing.ingest_lines(lines, keep_position=True, compare_all=True, renamed=headers)
+    rows = ingest.rows.withColumnRenamed("_source_file", "source_file")
+    orders = stored(partners.date_orders(rows, lines), "partner_dates")
+    store = SalesStore(spark, new_run_folder(spark, "partner_files"))
+    renamed = proposals.where(F.col("column_name").isNotNull()).drop("position")
+    store.write_report(renamed, "renamed_columns", [F.col("file_name"), F.col("name")])
+    ambiguous = orders.where(F.col("day_first").isNull()).select("file_name", F.lit("ambiguous_dates").alias("reason"))
+    left_out = layouts.where(F.col("reason").isNotNull()).select("file_name", "reason").unionByName(ambiguous)
+    store.write_report(left_out, "files_left_out", [F.col("file_name")])
+    _log_skipped(ambiguous)
+    run = CleanRun(partners.with_read_dates(rows, orders))
+    store.write_rejects(run.rejects)
+    return run.clean
+
+
 def etl_from_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, "etl_from_landing", tables_dir, staged=True, reporting=True)
     result = run_landing(store, _lines(spark, tables_dir))
@@ -365,7 +401,7 @@ def _day(staged: DataFrame, day: dt.date | str | None) -> dt.date | None:
 def daily_reports(spark: SparkSession, tables_dir: str, day: dt.date | str | None = None) -> DataFrame:
     """Per-channel units and revenue for one staged day, written out and upserted into reporting."""
     staged = _staged(spark, tables_dir)
-    store = _store(spark, "daily_reports")
+    store = SalesStore(spark, new_run_folder(spark, "daily_reports"))
     result = generate_reports(store, day, staged=staged)
     return result.daily if result is not None else report_or_empty(spark, None)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that keep results right and plans adaptive; applied only where the session lacks them.
 RECOMMENDED_CONF = {
@@ -44,3 +44,14 @@ def shared_work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared work root for one run of a job."""
     return f"{shared_work_root(spark)}/ledgerline-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written to a fresh folder and read from there.
+
+    Unlike a checkpoint, this tells the planner the true size, so a small table is broadcast and the
+    large one it meets isn't shuffled.
+    """
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,7 +10,8 @@ date prune folders and the remaining filters are pushed into the Parquet scan.
   A load that stops half way is completed by running it again.
 * Reporting is a log of merges. ``upsert_reporting`` writes the new figures to a folder of their own,
   which counts once Spark has marked it finished; a key's latest figures are the table's. Nothing is
-  deleted, so a merge that stops half way leaves the table as it was. One writer at a time is assumed.
+  deleted, so a merge that stops half way leaves the table as it was. Every FOLD_EVERY merges, the whole
+  table is written as one, and reads start there. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ from ledgerline.schemas import (
     STAGING_SCHEMA,
 )
 
+# After so many merges the reporting table is written anew as one, which an empty folder of this name marks.
+FOLD_EVERY, WHOLE_TABLE = 50, "_WHOLE_TABLE"
+
 MERGE_SCHEMA = StructType([*REPORTING_SCHEMA.fields, StructField("merge", LongType())])
 
 # CSV writer options that keep padded keys and render zone-less times plainly.
@@ -189,14 +193,19 @@ class SalesStore:
         return [(p.getParent() if inside else p).getName() for p in found]
 
     def _write_merge(self, rows: DataFrame) -> DataFrame:
-        number = 1 + max((int(m.split("=")[1]) for m in self._merges()), default=0)
+        number = 1 + max((_number(m) for m in self._merges()), default=0)
         path = f"{self.reporting_path}/merge={number}"
         rows.repartition(1).write.mode("errorifexists").parquet(path)
+        if number % FOLD_EVERY == 0:
+            folded = f"{self.reporting_path}/merge={number + 1}"
+            self.reporting().repartition(1).write.mode("errorifexists").parquet(folded)
+            make_dirs(self.spark, f"{folded}/{WHOLE_TABLE}")
         return self.spark.read.schema(REPORTING_SCHEMA).parquet(path)
 
     def reporting(self) -> DataFrame:
         """The latest figures of every key; the table has one row per day and channel, so it stays small."""
-        paths = [f"{self.reporting_path}/{m}" for m in self._merges("/_SUCCESS")]
+        start = max((_number(m) for m in self._merges(f"/{WHOLE_TABLE}")), default=0)
+        paths = [f"{self.reporting_path}/{m}" for m in self._merges("/_SUCCESS") if _number(m) >= start]
         merges = self.spark.read.schema(MERGE_SCHEMA).option("basePath", self.reporting_path).parquet(*paths)
         figures = [c for c in REPORTING_COLUMNS if c not in REPORTING_KEY]
         latest = merges.groupBy(*REPORTING_KEY).agg(F.max_by(F.struct(*figures), "merge").alias("_latest"))
@@ -306,15 +315,26 @@ class SalesStore:
         rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
         return path
 
-    def write_daily_reports(self, daily: DataFrame) -> str:
-        """Write channel reports as one ordered CSV part per day, replacing those days' earlier reports."""
+    def write_daily_reports(self, daily: DataFrame, day: dt.date | None = None) -> str:
+        """Write channel reports as one ordered CSV part per day, replacing those days' earlier reports.
+
+        A given day is written also if it has no rows: then its report is a header alone.
+        """
         path = f"{self.reports_dir}/daily_sales"
+        if day is not None:
+            rows = daily.repartition(1).sortWithinPartitions("channel")
+            rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path}/day={day.isoformat()}")
+            return path
         rows = daily.withColumn("day", F.col("date")).repartition("day").sortWithinPartitions("day", "channel")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
         writer.options(**CSV_OPTIONS).csv(path)
         return path
 
 
+def _number(merge: str) -> int:
+    return int(merge.split("=")[1])
+
+
 def _days(df: DataFrame, col: str) -> list[dt.date]:
     """The distinct days of a date column, as literals for a partition filter.
 

@@ -26,6 +26,7 @@ CSV_CASES = [
     ('x,"a,b",y', ["x", "a,b", "y"]),
     (',"q""t",', ["", 'q"t', ""]),
     ('"a""b",,"c"', ['a"b', "", "c"]),
+    ('"ab"x,"c,d" "e"', ["abx", 'c,d "e"']),
     ("  padded , kept ", ["  padded ", " kept "]),
     ("P#12,web_app", ["P#12", "web_app"]),
 ]
