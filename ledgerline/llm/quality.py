@@ -7,6 +7,7 @@ document must clear is a quantile of the scores.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ SYMBOL_RUN = re.compile(rb"[#$%&*+/<=>@\\^_|~!?]{2,}")
 # Scores are spread so that the bar lies here on the scale from 0 to 1.
 BAR = 0.3
 
+log = logging.getLogger("ledgerline")
+
 
 @dataclass
 class QualityModel:
@@ -121,6 +124,7 @@ def fit_quality(
     schema = "mean array<double>, scale array<double>, weights array<double>, bar double, spread double"
     found = fit_in_one_task(sample, _bradley_terry(pairs, steps, l2), schema)
     if not found:
+        log.warning("no quality model: the labelled documents aren't both good and bad ones")
         return None
     r = found[0]
     return QualityModel(np.array(r["mean"]), np.array(r.scale), np.array(r.weights), r.bar, r.spread)

@@ -28,12 +28,15 @@ def thinned(rows: DataFrame, key: str, n: int, max_rows: int) -> DataFrame:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, key: str = "doc_id") -> DataFrame:
     """(text as bytes, label) of about max_rows documents with a 0/1 label outside the held-out fold.
 
-    The chosen labels are bounded by max_rows, so broadcasting them is safe and no text is shuffled.
+    Only labels of the given documents count. A document with several labels has the highest. The
+    chosen labels are bounded by max_rows, so broadcasting them is safe and no text is shuffled.
     """
     known = (
         labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull() & ~held_out(key))
         .groupBy(key)
         .agg(F.max(label).alias("_label"))
+        .join(docs.select(key), key, "left_semi")
+        .checkpoint()
     )
     chosen = thinned(known, key, known.count(), max_rows)
     texts = docs.select(key, F.col("text").cast("binary").alias("_text"))
