@@ -5,7 +5,8 @@ that models and tests come from. run() writes every stage's result to the shared
 and reads it again, so a stage starts from files and never repeats the work before it.
 
 Documents may have no doc_id or share one, so the first stage numbers the rows that it keeps. Later
-stages find their rows again by that number, and the last one drops it.
+stages find their rows again by that number, and the last one drops it. The number's column has a name that
+the documents don't use and is known by its metadata.
 """
 
 from __future__ import annotations
@@ -21,19 +22,36 @@ from ledgerline.llm.simhash import near_duplicates
 from ledgerline.llm.toxicity import fit_toxicity, toxicity_score
 from ledgerline.session import new_run_folder
 
-ROW = "_row"
+ROW_MARK = "corpus_row"
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number of their own each, which is written before anything reads it."""
-    return docs if ROW in docs.columns else docs.withColumn(ROW, F.monotonically_increasing_id()).checkpoint()
+def free_name(docs: DataFrame, name: str) -> str:
+    """The name, lengthened until no column of the documents has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_number(docs: DataFrame) -> DataFrame:
+    """The documents with a number each, which holds once they are written."""
+    number = F.monotonically_increasing_id().alias(free_name(docs, "_row"), metadata={ROW_MARK: True})
+    return docs.select("*", number)
+
+
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number each, and the name of its column; an earlier stage's number is kept."""
+    found = [f.name for f in docs.schema if f.metadata.get(ROW_MARK)]
+    if found:
+        return docs, found[0]
+    docs = with_number(docs).checkpoint()
+    return docs, docs.columns[-1]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are less likely toxic than not."""
     model = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    kept = docs.where(toxicity_score(model, F.col("text")) < TOXIC)
-    return kept.withColumn(ROW, F.monotonically_increasing_id())  # written with the result
+    return with_number(docs.where(toxicity_score(model, F.col("text")) < TOXIC))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,25 +62,28 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest doc_id, if any has one."""
-    docs = numbered(docs)
-    groups = near_duplicates(docs, ROW).join(docs.select(ROW, "doc_id"), ROW)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
-    kept = groups.groupBy("component_id").agg(first[ROW].alias(ROW)).select(ROW)
-    return docs.join(kept, ROW, "left_semi").select(docs.columns)
+    docs, row = numbered(docs)
+    groups = near_duplicates(docs, row).join(docs.select(row, "doc_id"), row)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))
+    kept = groups.groupBy("component_id").agg(first[row].alias(row)).select(row)
+    return docs.join(kept, row, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no test item."""
-    docs = numbered(docs)
-    leaks = contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), ROW).select(ROW)
-    return docs.join(leaks, ROW, "left_anti").select(docs.columns)
+    docs, row = numbered(docs)
+    leaks = contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), row).select(row)
+    return docs.join(leaks, row, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mix takes; `passes` says how often it repeats each."""
-    docs = numbered(docs)
-    taken = mix_sources(docs, ROW, drawn_by="doc_id").where(F.col("passes") > 0).select(ROW, "passes")
-    return docs.join(taken, ROW).drop(ROW)
+    """The documents that the mix takes; `passes` says how often it repeats each.
+
+    Where the documents have a column of that name, it is called `passes_`.
+    """
+    docs, row = numbered(docs)
+    taken = mix_sources(docs, row, drawn_by="doc_id").where(F.col("passes") > 0)
+    return docs.join(taken.select(row, F.col("passes").alias(free_name(docs, "passes"))), row).drop(row)
 
 
 STAGES = [
