@@ -43,6 +43,7 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, tables_dir: str, **kw) -> CleanRun:
+    """The cleaning of the landed batch; jobs that read it once pass persist=False."""
     return CleanRun(batch_from_sale_rows(table(spark, tables_dir, "sale_rows")), **kw)
 
 
@@ -88,27 +89,27 @@ def parse_sale_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_sales_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.dedup_sales_rows(_run(spark, tables_dir))
+    return checks.dedup_sales_rows(_run(spark, tables_dir, persist=False))
 
 
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.duplicate_groups(_run(spark, tables_dir))
+    return checks.duplicate_groups(_run(spark, tables_dir, persist=False))
 
 
 def cross_file_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.cross_file_repeats(_run(spark, tables_dir))
+    return checks.cross_file_repeats(_run(spark, tables_dir, persist=False))
 
 
 def reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.reject_reasons(_run(spark, tables_dir, with_reasons=True))
+    return checks.reject_reasons(_run(spark, tables_dir, with_reasons=True, persist=False))
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.reject_reason_counts(_run(spark, tables_dir, with_reasons=True))
+    return checks.reject_reason_counts(_run(spark, tables_dir, with_reasons=True, persist=False))
 
 
 def invalid_share_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.invalid_share_by_file(_run(spark, tables_dir))
+    return checks.invalid_share_by_file(_run(spark, tables_dir, persist=False))
 
 
 def timestamp_format_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
