@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
+
 from ledgerline.llm.licenses import TEMPLATES, aligned, scan_licenses
-from ledgerline.llm.pages import main_text
+from ledgerline.llm.pages import main_text, pages_sharing
 from ledgerline.llm.urls import Rule, filter_urls
 
 NOTE = "please accept that this shop keeps a few small files on your machine"
@@ -45,6 +49,59 @@ def test_articles_in_comments_are_not_the_main_region(spark):
     assert found == {0: "n0 only here", 1: "n1 only here"}
 
 
+def test_pages_sharing_equals_comparing_all_windows():
+    draw = random.Random(5)
+    for run in (1, 3, 8):
+        texts = [[draw.randrange(3) for _ in range(draw.choice([0, 1, 7, 60]))] for _ in range(12)]
+        windows = [{tuple(t[i : i + run]) for i in range(len(t) - run + 1)} for t in texts]
+        expected = [
+            sum(tuple(t[i : i + run]) in w for w in windows) if i + run <= len(t) else 0 for t in texts for i in range(len(t))
+        ]
+        tokens = np.array([x for t in texts for x in t], np.uint64)
+        page = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+        assert pages_sharing(tokens, page, run).tolist() == expected
+
+
+def _prose(seed: int, n: int = 40) -> str:
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n))
+
+
+def test_template_text_inside_articles_goes_and_shared_content_stays(spark):
+    """The pages, their notice and their articles are made up for the test."""
+    quote = _prose(99, 12)
+    page = f"<article><h1>Title {{0}}</h1><div>{NOTE}</div><p>{{1}}</p>{{2}}</article>"
+    quoted = f"<p>{quote}</p>"
+    rows = [(i, f"https://h.example/{i}", page.format(i, _prose(i), quoted if i % 2 else ""), i) for i in range(10)]
+    rows += [(20 + i, f"https://h.example/copy{i}", rows[1][2], i) for i in range(3)]  # exact copies of one article
+    edited = rows[2][2].replace(_prose(2), _prose(2) + " edited")
+    rows.append((30, "https://h.example/edited", edited, 0))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
+
+    def expected(i: int, more: str = "") -> str:
+        return f"Title {i}\n\n{_prose(i)}{more}" + (f"\n\n{quote}" if i % 2 else "")
+
+    wanted = {i: expected(i) for i in range(10)} | {20 + i: expected(1) for i in range(3)} | {30: expected(2, " edited")}
+    assert {r.page_id: r.text for r in main_text(pages).collect()} == wanted
+
+
+def test_large_hosts_are_compared_in_parts(spark):
+    page = f"<div>{NOTE}</div><div>{{}}</div>"
+    rows = [(i, f"https://h.example/{i}", page.format(_prose(i))) for i in range(300)]
+    rows.append((300, "https://h.example/long", page.format(_prose(300, 200_000))))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text(pages, part_bytes=400_000).collect()}
+    assert found == {i: _prose(i, 200_000 if i == 300 else 40) for i in range(301)}
+
+
+def test_names_of_page_parts(spark):
+    dropped = ["reader-comments", "comment-body", "commentlist", "ad-slot", "google-ads", "main-menu", "page-header"]
+    inner = "".join(f"<div class='{name}'>x</div>" for name in dropped)
+    kept = "<p class='notice period'>Two weeks.</p><p class='search results'>None.</p><p>So <math><mi>a</mi></math> holds.</p>"
+    pages = spark.createDataFrame([(1, "https://a.example/", f"<article>{inner}{kept}</article>")], "page_id long, url string, html string")
+    assert main_text(pages).first().text == "Two weeks.\n\nNone.\n\nSo a holds."
+
+
 def test_url_rules_and_reputation(spark):
     rules = [Rule("allow", "com"), Rule("block", "bad.com", "/x/"), Rule("allow", "www.bad.com", "/x/"), Rule("block", "org", "/spam/")]
     urls = [
