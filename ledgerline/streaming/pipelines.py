@@ -1,10 +1,13 @@
 """Streaming jobs over landed rows and landing lines.
 
 ``start_classified`` parses every landed row, drops repeats and flags the rows that break a rule.
-A repeat may arrive at any time: each micro-batch is compared with what the sink already holds of
-its files, so no row is dropped for being late and no state grows in memory.  With an hourly sink,
-it also adds up the units and revenue of each micro-batch's new valid rows per hour and channel.
-The event-time watermark of those hours only marks them as settled.
+A repeat may arrive at any time: the digests of all sales seen so far are kept in a state store on
+disk (RocksDB), so no row is dropped for being late, nothing grows in memory and no batch reads
+earlier output.  With an hourly sink, it also adds up the units and revenue of each micro-batch's
+new valid rows per hour and channel.  Hours far behind the newest sale are marked as settled; this
+mark is worked out from the stored sums and isn't Spark's own watermark.
+
+``RunCountsLog`` logs how many rows each micro-batch brought, repeated, rejected and kept.
 
 ``start_file_row_counts`` counts every landed row per file (repeats included), and
 ``start_landing_ingest`` runs the full cleaning and loading job on each micro-batch of landing
@@ -18,18 +21,18 @@ ingest fences each micro-batch on its own rows, as a batch run over those files
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-from functools import reduce
-from operator import and_
+import logging
+from collections import deque
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.types import (
     BooleanType,
     DoubleType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -42,7 +45,7 @@ from ledgerline.operators.reports import latest_date
 from ledgerline.plans.etl import generate_reports
 from ledgerline.schemas import PARSED_COLUMNS, PARSED_SCHEMA, REPORTING_COLUMNS
 from ledgerline.sources.landing import ingest_lines
-from ledgerline.sources.store import SalesStore, clustered_by, make_dirs
+from ledgerline.sources.store import SalesStore, make_dirs
 from ledgerline.streaming.sources import number_csv_lines
 
 # Process everything available, then stop; a scheduler restarts the query for the next files.
@@ -51,15 +54,21 @@ AVAILABLE_NOW = {"availableNow": True}
 # How long after an hour its sales may be expected; an hour further behind the newest sale is settled.
 SALE_LATENESS = "14 days"
 
-# The classified sink deals files over so many folders, so that a batch reads only those of its files.
-FILE_GROUPS = 256
+# State kept on the executors' disks, with only its changes copied to the checkpoint after a batch.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+log = logging.getLogger("ledgerline")
 
 CLASSIFIED_SCHEMA = StructType(
     PARSED_SCHEMA.fields
     + [
         StructField("rejected", BooleanType()),
         StructField("batch_id", LongType()),
-        StructField("file_group", IntegerType()),
     ]
 )
 
@@ -91,19 +100,36 @@ def _plain_zero(c: str) -> Column:
 # ----- parsed, deduplicated, flagged rows -----
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the time a stream is started; it keeps them, the session doesn't."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def classified_rows(rows: DataFrame) -> DataFrame:
     """Landed rows (file_name, sale fields as text) parsed, deduplicated and flagged.
 
     Two rows are one sale when their file and parsed fields are equal, missing equal to missing,
-    whenever they landed.
+    whenever they landed.  They are told apart by a SHA-256 digest of these fields, so that long
+    notes don't fill the state of a stream.
     """
     parsed = parse_fields(landed_batch(rows, source_col="file_name"))
     plain = parsed.withColumns({c: _plain_zero(c) for c in ("quantity", "price_per_unit")})
-    return plain.dropDuplicates(PARSED_COLUMNS).withColumn("rejected", invalid_mask())
-
-
-def _file_group(name: str) -> Column:
-    return F.pmod(F.xxhash64(name), F.lit(FILE_GROUPS)).cast("int")
+    content = F.to_json(F.struct(*PARSED_COLUMNS), {"ignoreNullFields": "false"})
+    landed = plain.observe("landed", F.count(F.lit(1)).alias("rows"))
+    fresh = landed.withColumn("_digest", F.unhex(F.sha2(content, 256))).dropDuplicates(["_digest"]).drop("_digest")
+    flagged = fresh.withColumn("rejected", invalid_mask())
+    return flagged.observe("kept", F.count(F.lit(1)).alias("rows"), F.count_if("rejected").alias("rejected"))
 
 
 def start_classified(
@@ -111,7 +137,7 @@ def start_classified(
 ) -> StreamingQuery:
     """Write the classified rows of a landed-row stream, each once, to a Parquet folder per batch id.
 
-    A retried batch replaces its own folder and leaves it out of the comparison, so it writes the
+    A retried batch starts from the state before it and replaces its own folder, so it writes the
     same rows again.
     """
     spark = rows.sparkSession
@@ -119,20 +145,47 @@ def start_classified(
         make_dirs(spark, folder)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # At most FILE_GROUPS values, which prune the folders that are read.
-        groups = [r[0] for r in batch.select(_file_group("file_name")).distinct().collect()]
-        stored = classified(spark, sink).where((F.col("batch_id") != batch_id) & F.col("file_group").isin(groups))
-        found = classified_rows(batch)
-        same = reduce(and_, [found[c].eqNullSafe(stored[c]) for c in PARSED_COLUMNS])
-        fresh = found.join(stored, same, "left_anti").withColumn("file_group", _file_group("source_file"))
-        path = f"{sink}/batch_id={batch_id}"
-        writer = clustered_by(fresh, "file_group").write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("file_group").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
         if hourly_sink:
             written = classified(spark, sink).where((F.col("batch_id") == batch_id) & ~F.col("rejected"))
             hourly_sums(written).write.mode("overwrite").parquet(f"{hourly_sink}/batch_id={batch_id}")
 
-    return _start(rows, checkpoint, trigger).foreachBatch(write).start()
+    with _settings(spark, DISK_STATE):
+        return _start(classified_rows(rows), checkpoint, trigger).foreachBatch(write).start()
+
+
+class RunCountsLog(StreamingQueryListener):
+    """Logs and keeps the counts of each micro-batch of ``start_classified``, as a batch run logs its own.
+
+    They are observed while the rows are written, so they cost no further pass.  Add it with
+    ``spark.streams.addListener``.  ``counts`` holds the latest ``keep`` micro-batches.
+    """
+
+    def __init__(self, keep: int = 1000):
+        self.counts: deque[dict[str, int]] = deque(maxlen=keep)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        landed, kept = (event.progress.observedMetrics.get(name) for name in ("landed", "kept"))
+        if landed is None or kept is None:
+            return
+        found = {
+            "batch_id": event.progress.batchId,
+            "input_rows": landed["rows"],
+            "repeats": landed["rows"] - kept["rows"],
+            "invalid": kept["rejected"],
+            "valid": kept["rows"] - kept["rejected"],
+        }
+        self.counts.append(found)
+        log.info("stream counts: %s", ", ".join(f"{k} {v}" for k, v in found.items()))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
 
 
 def classified(spark: SparkSession, sink: str) -> DataFrame:
