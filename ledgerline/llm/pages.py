@@ -57,7 +57,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 NAME = re.compile("[a-z]+")
 # A host's pages are compared in parts of about this many bytes of html.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 # So many large hosts can be sent to all tasks: some 100 MB at the most.
 MAX_BROADCAST_HOSTS = 1_000_000
 
