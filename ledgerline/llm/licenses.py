@@ -62,10 +62,33 @@ TEMPLATES = {
     "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
     "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0.",
 }
+# Names that say which license is meant wherever they stand, whole and without a change.
+SHORT_NAMES = {
+    "Apache-2.0": ("Apache License 2.0", "Apache 2.0 License"),
+    "BSD-2-Clause": ("BSD 2-Clause", "2-Clause BSD"),
+    "BSD-3-Clause": ("BSD 3-Clause", "3-Clause BSD"),
+    "GPL-2.0": ("GPLv2", "GPL version 2", "GPL v2"),
+    "GPL-3.0": ("GPLv3", "GPL version 3", "GPL v3"),
+    "LGPL-2.1": ("LGPLv2.1", "LGPL version 2.1", "LGPL v2.1"),
+    "LGPL-3.0": ("LGPLv3", "LGPL version 3", "LGPL v3"),
+    "AGPL-3.0": ("AGPLv3", "AGPL version 3", "AGPL v3"),
+    "MPL-2.0": ("MPL 2.0", "Mozilla Public License 2.0"),
+}
+# Licenses whose identifiers are looked for in lines such as "SPDX-License-Identifier: MIT".
+SPDX_IDS = (
+    *("MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0"),
+    *("AGPL-3.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-ND-4.0", "CC-BY-NC-4.0", "CC-BY-NC-SA-4.0", "CC-BY-NC-ND-4.0"),
+)
+PHRASES = {f"{name} ({short})": short for name, shorts in SHORT_NAMES.items() for short in shorts}
+PHRASES |= {f"{name} (SPDX)": f"SPDX-License-Identifier: {name}" for name in SPDX_IDS}
+TEMPLATES |= PHRASES
+# A notice doesn't hold if one of these stands before it, with at most such linking words between.
+DENIALS = {"not", "never", "isn", "aren", "wasn", "cannot"}
+LINKING = {"t", "be", "is", "are", "released", "licensed", "distributed", "available", "offered", "covered", "under", "by", "the", "a", "gnu"}
 # Phrases that tell a license from others with a similar notice. A copy must hold each without a change.
 TELLING = {
     "MIT": ("MIT",),
-    "BSD (short)": ("BSD",),
+    "BSD (short)": ("BSD License",),
     "ISC": ("ISC",),
     "Apache-2.0": ("Apache", "2.0"),
     "MPL-2.0": ("Mozilla", "2.0"),
@@ -82,6 +105,7 @@ TELLING = {
     "CC-BY-ND-4.0": ("BY-ND 4.0",),
     "CC-BY-NC-SA-4.0": ("BY-NC-SA 4.0",),
     "CC-BY-NC-ND-4.0": ("BY-NC-ND 4.0",),
+    **{name: (phrase,) for name, phrase in PHRASES.items()},
 }
 
 
@@ -134,6 +158,13 @@ def _places(phrase: list[str], words: list[str]) -> list[int]:
     return [i for i, w in enumerate(words) if w == phrase[0] and words[i : i + len(phrase)] == phrase]
 
 
+def _denied(tokens: list[str], at: int) -> bool:
+    """Whether the words before this place say that the notice doesn't hold, as in "not released under"."""
+    while at > 0 and tokens[at - 1] in LINKING:
+        at -= 1
+    return at > 0 and tokens[at - 1] in DENIALS
+
+
 def _around(template: list[str], telling: list[list[str]], tokens: list[str]) -> list[tuple[int, int]]:
     """The best alignment that holds every telling phrase whole, built around each place of the first."""
     spans = [(_places(p, template)[0], len(p)) for p in telling]
@@ -146,7 +177,7 @@ def _around(template: list[str], telling: list[list[str]], tokens: list[str]) ->
         pairs += [(at + width + i, end + j) for i, j in aligned(template[at + width :], rest)]
         found = dict(pairs)
         whole = all(a in found and all(found.get(a + i) == found[a] + i for i in range(n)) for a, n in spans)
-        if whole and len(pairs) > len(best):
+        if whole and len(pairs) > len(best) and not _denied(tokens, pairs[0][1]):
             best = pairs
     return best
 
@@ -176,7 +207,7 @@ def _scan(
             if np.searchsorted(at, high) - np.searchsorted(at, low) < need:
                 continue
             pairs = aligned(template, tokens[low:high])
-            if len(pairs) > best[0]:
+            if len(pairs) > best[0] and not _denied(tokens, low + pairs[0][1]):
                 best = (len(pairs), low + pairs[0][1], low + pairs[-1][1] + 1)
         if best[0] >= need:
             out.append({"license": name, "coverage": best[0] / size, "first_word": best[1], "end_word": best[2]})
@@ -190,7 +221,9 @@ def scan_licenses(
 
     The place is that of the best copy, in words. Letter case and punctuation don't count. A copy may
     hold up to the template's length in added words. The built-in templates also ask for the words
-    that tell a license apart, such as its name and version. Null and empty texts hold no license.
+    that tell a license apart, such as its name and version. A notice that is denied, as in "not
+    released under", doesn't count. Of equally good copies the first is given. Null and empty texts
+    hold no license. Repeated rows give repeated results. Other columns are ignored.
     """
     split = {name: WORD.findall(t.lower()) for name, t in (TEMPLATES if templates is None else templates).items()}
     telling = {

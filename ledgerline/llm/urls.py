@@ -127,18 +127,29 @@ def host_reputation(pages: DataFrame, z: float = 1.645, long_suffixes: tuple[str
     )
 
 
-def filter_urls(pages: DataFrame, rules: list[Rule], key: str = "page_id", max_bad: float = 0.5) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: list[Rule], key: str = "page_id", max_bad: float = 0.5, outcome: str | None = None
+) -> DataFrame:
     """One row per page: key, host, path, rule, verdict and bad_rate.
 
     The longest rule that fits decides. The other pages take the verdict on their host: blocked if
-    the lower bound of its share of bad pages is above max_bad. A page counts as bad there if a rule
-    blocks it and as good otherwise, so a host falls when most of what it serves is on the list.
-    Null urls and those without `://` have an empty host and path, and are judged together.
+    the lower bound of its share of bad pages is above max_bad. `outcome` names a column of pages with
+    1 for a bad page, 0 for a good one and null for an unknown one; only the known ones count. Without
+    such a column the rules stand in for it: a page counts as bad if a rule blocks it and as good
+    otherwise, so a host falls when most of what it serves is on the list.
+    Null urls and those without `://` have an empty host and path, and are judged together. Repeated
+    rows count and are returned as often as they stand there.
     """
-    parts = pages.select(F.col(key).alias("_key"), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    known = F.col(outcome) if outcome else F.lit(None)
+    parts = pages.select(
+        F.col(key).alias("_key"),
+        url_host(F.col("url")).alias("host"),
+        url_path(F.col("url")).alias("path"),
+        known.cast("int").alias("_outcome"),
+    )
     ruled = parts.withColumn("_r", matching_rule(F.col("host"), F.col("path"), rules))
     blocked = F.coalesce(F.col("_r.verdict") == BLOCK, F.lit(False)).cast("int")
-    reputation = host_reputation(ruled.select("host", blocked.alias("bad")))
+    reputation = host_reputation(ruled.select("host", (F.col("_outcome") if outcome else blocked).alias("bad")))
     own = F.when(F.col("lower") > max_bad, BLOCK).otherwise(ALLOW)
     return ruled.join(reputation, "host", "left").select(
         F.col("_key").alias(key),

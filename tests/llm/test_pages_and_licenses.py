@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ledgerline.llm.licenses import TEMPLATES, aligned, scan_licenses
 from ledgerline.llm.pages import main_text, pages_sharing
@@ -122,6 +123,59 @@ def test_url_rules_and_reputation(spark):
     assert {r.rule for r in filter_urls(pages, []).collect()} == {None}
 
 
+def _slow_rates(outcomes: list[tuple[str, int | None]]) -> dict[str, float]:
+    """Shares of bad pages per host, shrunk from level to level with plain loops."""
+    known = [(h, y) for h, y in outcomes if y is not None]
+    means = {(): (sum(y for _, y in known) + 1) / (len(known) + 2)}
+    for depth in (1, 2, 3):
+        level: dict[tuple, list[int]] = {}
+        for h, y in outcomes:
+            labels = h.split(".")
+            own = (labels[-1], ".".join(labels[-2:]), h)[:depth]
+            level.setdefault(own, []).extend([] if y is None else [y])
+        seen = [(means[g[:-1]], ys) for g, ys in level.items() if ys]
+        binomial = sum(m * (1 - m) for m, _ in seen)
+        spread = sum((sum(ys) - len(ys) * m) ** 2 / len(ys) for m, ys in seen) - binomial
+        room = sum(len(ys) * m * (1 - m) for m, ys in seen) - binomial
+        alike = spread / room if room > 1e-9 else 0.1
+        weight = 1 / min(0.99, max(0.001, alike)) - 1
+        means |= {g: (sum(ys) + weight * means[g[:-1]]) / (len(ys) + weight) for g, ys in level.items()}
+    return {g[2]: m for g, m in means.items() if len(g) == 3}
+
+
+def test_labelled_outcomes_decide_hosts(spark):
+    """The hosts and their outcomes are made up for the test."""
+    draw = random.Random(3)
+    hosts = {f"h{i}.site{i % 5}.{'org' if i % 2 else 'net'}": draw.choice([0.02, 0.1, 0.97]) for i in range(30)}
+    rows = [(h, draw.choice([None, int(draw.random() < p)])) for h, p in hosts.items() for _ in range(draw.choice([1, 5, 90]))]
+    pages = spark.createDataFrame([(i, f"https://{h}/{i}", y) for i, (h, y) in enumerate(rows)], "page_id long, url string, bad int")
+    found = filter_urls(pages, [], outcome="bad").collect()
+    slow = _slow_rates(rows)
+    assert all(abs(r.bad_rate - slow[r.host]) < 1e-9 for r in found)
+    assert {r.verdict for r in found} == {"allow", "block"}
+    unknown = filter_urls(pages.withColumn("bad", F.lit(None)), [], outcome="bad").collect()
+    assert {(r.verdict, r.bad_rate) for r in unknown} == {("allow", 0.5)}
+
+
+def test_short_names_and_denied_licenses(spark):
+    texts = {
+        "SPDX-License-Identifier: MIT": {"MIT"},
+        "// SPDX-License-Identifier: BSD-3-Clause": {"BSD-3-Clause"},
+        "under the Apache License 2.0": {"Apache-2.0"},
+        "GPLv3": {"GPL-3.0"},
+        "licensed under the GNU GPL version 3": {"GPL-3.0"},
+        "Released under the BSD 3-Clause License": {"BSD-3-Clause"},
+        "This is not released under the MIT license": set(),
+        "It isn't licensed under the GNU GPL version 3": set(),
+        "Not released under the MIT License. The rest is released under the MIT License": {"MIT"},
+    }
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, license int")
+    found = {i: set() for i in range(len(texts))}
+    for r in scan_licenses(docs).collect():
+        found[r.doc_id].add(r.license.split(" (")[0])
+    assert list(found.values()) == list(texts.values())
+
+
 def test_license_scan(spark):
     notice = "This tool may be used by anyone who keeps this notice with every copy of it"
     texts = [
