@@ -133,14 +133,21 @@ def classified_rows(rows: DataFrame) -> DataFrame:
 
 
 def start_classified(
-    rows: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None, hourly_sink: str | None = None
+    rows: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    hourly_sink: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Write the classified rows of a landed-row stream, each once, to a Parquet folder per batch id.
 
     A retried batch starts from the state before it and replaces its own folder, so it writes the
-    same rows again.
+    same rows again.  The state is dealt over state_partitions (the session's shuffle partitions if
+    not given), which stay as they are from the first start on: choose them for the sales to come.
     """
     spark = rows.sparkSession
+    settings = DISK_STATE | ({"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {})
     for folder in filter(None, (sink, hourly_sink)):
         make_dirs(spark, folder)
 
@@ -150,7 +157,7 @@ def start_classified(
             written = classified(spark, sink).where((F.col("batch_id") == batch_id) & ~F.col("rejected"))
             hourly_sums(written).write.mode("overwrite").parquet(f"{hourly_sink}/batch_id={batch_id}")
 
-    with _settings(spark, DISK_STATE):
+    with _settings(spark, settings):
         return _start(classified_rows(rows), checkpoint, trigger).foreachBatch(write).start()
 
 
