@@ -15,22 +15,35 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.cleaning import CleanRun, batch_from_sale_rows
+from ledgerline.operators.cleaning import (
+    INVALID_COL,
+    CleanRun,
+    batch_from_sale_rows,
+    derive_revenue_and_date,
+    exact_quartiles,
+    quantity_counts,
+    row_counts,
+    with_fence,
+)
 from ledgerline.operators.deliveries import resent_files, without_resent_sales
 from ledgerline.operators.reports import (
     backfill_daily,
+    backfill_top_products,
     daily_channel_sales,
     latest_date,
     product_sales,
+    rank_order,
     resolve_day,
     top_products,
 )
+from ledgerline.schemas import CLEAN_COLUMNS, MIN_FENCE_ROWS, PARSED_COLUMNS
 from ledgerline.sources.landing import Ingest, any_file_loads, ingest_lines
-from ledgerline.sources.store import SalesStore
+from ledgerline.sources.store import SalesStore, conform_staging_types
 
 log = logging.getLogger("ledgerline")
 
 REPORT_COLUMNS = ["date", "channel", "total_sales", "total_revenue"]
+BATCH_COL = "landing_day"
 
 
 @dataclass
@@ -78,9 +91,7 @@ def generate_reports(
     top = top_products(product_sales(staged, day))
     stamp = day.isoformat()
     daily_path = f"{store.write_daily_reports(daily, day)}/day={stamp}"
-    top_path = store.write_report(
-        top, f"top5_products_{stamp}", [F.col("total_sales").desc(), F.col("total_revenue").desc(), F.col("product_id")]
-    )
+    top_path = store.write_report(top, f"top5_products_{stamp}", rank_order())
     upserted = store.upsert_reporting(daily, run_ts)
     report = upserted.select(
         F.col("report_date").alias("date"), "channel", "total_sales", "total_revenue"
@@ -178,16 +189,46 @@ def batch_day_key(source_col: str = "source_file") -> F.Column:
 
 
 def replay_batches(store: SalesStore, batch: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Run the full job once per landing day, oldest first, each with its own fence and day.
+    """What a full run per landing day, oldest first, leaves behind, worked out for all days at once.
 
-    Each run sees staging and reporting as the previous run left them.  Returns the
-    reporting table after the last run.  The batch is parsed once and written split by
-    landing day, so each run reads only its own day's folder; the day keys (one per landing
-    day, bounded by the calendar) are the only values brought to the driver.
+    Each landing day's batch has its own fence, counts and rejects output.  A run reports the latest day of
+    its own clean rows from staging as it is then, so later batches don't count.  If several runs report the
+    same day, the last one replaces the others' reports and figures, so only that one is made.  Returns the
+    reporting table.  What comes to the driver are days and one row of counts per landing day.
     """
-    keyed = store.materialize(batch.withColumn("_batch", batch_day_key()), "replay_batches", partition_by="_batch")
-    keys = sorted(r["_batch"] for r in keyed.select("_batch").distinct().collect())
-    for key in keys:
-        part = keyed.where(F.col("_batch") == key).drop("_batch")
-        run_batch(store, part, run_ts)
+    cleaning = CleanRun(batch, persist=False)
+    flagged = store.materialize(cleaning.flagged.withColumn(BATCH_COL, batch_day_key()), "replayed_rows")
+    valid = flagged.where(~F.col(INVALID_COL))
+    fences = with_fence(exact_quartiles(quantity_counts(valid, BATCH_COL), BATCH_COL))
+    fence = F.when(F.col("n") >= MIN_FENCE_ROWS, F.col("upper")).alias("fence")
+    fences = store.materialize(fences.select(BATCH_COL, fence), "replayed_fences")
+    fenced = flagged.join(F.broadcast(fences), BATCH_COL, "left")  # a row per landing day
+    above = F.coalesce(F.col("quantity") > F.col("fence"), F.lit(False))
+
+    store.write_batch_rejects(flagged.where(INVALID_COL).select(*PARSED_COLUMNS, BATCH_COL), BATCH_COL, run_ts)
+    counts = row_counts(fenced, above, BATCH_COL, "fence", with_files=True)
+    for row in store.materialize(counts, "counts").orderBy(BATCH_COL).collect():
+        log.info("run counts: %s", row.asDict())
+    kept = derive_revenue_and_date(fenced.where(~F.col(INVALID_COL) & ~above))
+    clean = store.materialize(kept.select(*CLEAN_COLUMNS, BATCH_COL), "clean")
+    latest = clean.groupBy(BATCH_COL).agg(F.max("date").alias("date"))
+    reported = store.materialize(latest.groupBy("date").agg(F.max(BATCH_COL).alias("_last")), "reported_days")
+    days = sorted(r["date"] for r in reported.collect())
+    if not days:
+        return store.reporting()
+
+    store.ensure_tables()
+    columns = ["date", "channel", "product_id", "quantity", "total_revenue"]
+    earlier = store.staging().select(*columns, F.lit("").alias(BATCH_COL))
+    added = conform_staging_types(clean, F.current_timestamp()).select(*columns, batch_day_key().alias(BATCH_COL))
+    seen = earlier.unionByName(added).where(F.col("date").isin(days)).join(F.broadcast(reported), "date")
+    seen = seen.where(F.col(BATCH_COL) <= F.col("_last"))
+    daily = store.materialize(backfill_daily(seen), "daily")
+    top = store.materialize(backfill_top_products(seen), "top_products")
+    store.append_staging(clean.drop(BATCH_COL), run_ts)
+    store.write_daily_reports(daily)
+    for day in days:
+        best = top.where(F.col("date") == F.lit(day)).select("product_id", "total_sales", "total_revenue")
+        store.write_report(best, f"top5_products_{day.isoformat()}", rank_order())
+    store.upsert_reporting(daily, run_ts)
     return store.reporting()
