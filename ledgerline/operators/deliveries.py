@@ -49,7 +49,8 @@ def without_resent_sales(delivery: DataFrame, earlier: DataFrame, resent: DataFr
     """The delivered rows, less those of a resent file whose sale its earlier file holds."""
     again = resent.where("resent").select("file_name", "earlier_file")
     rows = delivery.withColumn("_sale", F.struct(*typed_fields())).join(again, "file_name", "left")
-    held = _file_sales(earlier).select(F.col("file_name").alias("earlier_file"), F.col("sale").alias("_sale"))
+    repeated = earlier.join(again.select(F.col("earlier_file").alias("file_name")), "file_name", "left_semi")
+    held = _file_sales(repeated).select(F.col("file_name").alias("earlier_file"), F.col("sale").alias("_sale"))
     return rows.join(held, ["earlier_file", "_sale"], "left_anti").select(*delivery.columns)
 
 
