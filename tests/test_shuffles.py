@@ -7,6 +7,7 @@ import io
 import re
 
 from ledgerline.operators.cleaning import CleanRun, batch_from_sale_rows
+from ledgerline.streaming.pipelines import DISK_STATE
 
 LANDED = "file_name string, line_no long, timestamp string, product_id string, channel string, quantity string, price_per_unit string, store_id string, note string"
 
@@ -28,3 +29,7 @@ def test_repeats_are_grouped_after_the_shuffle(spark):
     steps = plan(run.flagged)
     assert steps[-1] == "Exchange hashpartitioning(source_file" and len([s for s in steps if "Exchange" in s]) == 1
     assert sorted(r.quantity for r in run.deduplicated.collect()) == [0, 2]
+
+
+def test_stored_sales_are_not_counted():
+    assert DISK_STATE["spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"] == "false"
