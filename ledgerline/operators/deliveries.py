@@ -64,7 +64,7 @@ def recover_rejects(sale_rows: DataFrame, fence: FenceStats) -> tuple[DataFrame,
     plain = parse_decimal("quantity").isNotNull() & parse_decimal("price_per_unit").isNotNull()
     amounts = {c: plain_amount(c) for c in ("quantity", "price_per_unit")}
     read = batch_from_sale_rows(sale_rows).withColumn("_plain", plain).withColumns(amounts)
-    sales = dealt_by_sale(parse_fields(read)).groupBy(*PARSED_COLUMNS).agg(F.max("_plain").alias("_plain"))
+    sales = dealt_by_sale(parse_fields(read), sale_rows.count()).groupBy(*PARSED_COLUMNS).agg(F.max("_plain").alias("_plain"))
     shared_work_root(sale_rows.sparkSession)  # so that there is a folder for checkpoints
     rejected = sales.where(~F.col("_plain") | invalid_mask()).checkpoint()  # few rows, read for both results
     lost = invalid_mask() | above_fence(fence.fence)

@@ -105,9 +105,13 @@ def run_batch(
     run_ts: dt.datetime | None = None,
     approximate_fence: bool = False,
     skipped_files: DataFrame | None = None,
+    rows: int | None = None,
 ) -> RunResult:
-    """One full run over a landed batch (columns source_file plus the sale fields as text)."""
-    run = CleanRun(batch, approximate_fence=approximate_fence)
+    """One full run over a landed batch (columns source_file plus the sale fields as text).
+
+    rows is how many the batch has, if that is known (see CleanRun).
+    """
+    run = CleanRun(batch, approximate_fence=approximate_fence, rows=rows)
     try:
         rejects_path = store.write_rejects(run.rejects, run_ts)
         clean = store.materialize(run.clean, "clean")
@@ -138,7 +142,7 @@ def run_landing(
     if not any_file_loads(ingest.layouts):
         return None
     batch = ingest.rows.withColumnRenamed("_source_file", "source_file")
-    return run_batch(store, batch, run_ts, skipped_files=skipped)
+    return run_batch(store, batch, run_ts, skipped_files=skipped, rows=ingest.row_count())
 
 
 def report_or_empty(spark: SparkSession, result: RunResult | None) -> DataFrame:
@@ -167,7 +171,7 @@ def load_delivery(
     resent = store.materialize(resent_files(delivery, earlier), "resent_files")
     repeats = resent.where("resent").select("file_name", "earlier_file", "sales", "shared")
     store.write_report(repeats, "resent_files", [F.col("file_name")])
-    run = CleanRun(batch_from_sale_rows(without_resent_sales(delivery, earlier, resent)))
+    run = CleanRun(batch_from_sale_rows(without_resent_sales(delivery, earlier, resent)), rows=delivery.count())
     try:
         store.write_rejects(run.rejects, run_ts)
         clean = store.materialize(run.clean, "clean")

@@ -6,6 +6,9 @@ import contextlib
 import io
 import re
 
+from pyspark.sql import functions as F
+
+from ledgerline.operators import cleaning
 from ledgerline.operators.cleaning import CleanRun, batch_from_sale_rows
 from ledgerline.streaming.pipelines import DISK_STATE
 
@@ -31,5 +34,14 @@ def test_repeats_are_grouped_after_the_shuffle(spark):
     assert sorted(r.quantity for r in run.deduplicated.collect()) == [0, 2]
 
 
+def test_more_rows_make_more_partitions_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "PARTITION_ROWS", 100)
+    rows = [("a.csv", i, "2025-09-01 10:00:00", f"P{i}", "web", "1", "1", None, None) for i in range(5000)]
+    batch = batch_from_sale_rows(spark.createDataFrame(rows, LANDED))
+    grouped = CleanRun(batch, persist=False).flagged.groupBy(F.spark_partition_id()).count()
+    sizes = [r["count"] for r in grouped.collect()]
+    assert sum(sizes) == 5000 and max(sizes) < 200
+
+
 def test_stored_sales_are_not_counted():
     assert DISK_STATE["spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"] == "false"
