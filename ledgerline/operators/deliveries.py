@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.fields import parse_decimal, plain_amount
+from ledgerline.functions.fields import null_if_missing, parse_decimal, parse_timestamp, plain_amount
 from ledgerline.operators.cleaning import (
     FenceStats,
     above_fence,
@@ -14,15 +14,26 @@ from ledgerline.operators.cleaning import (
     derive_revenue_and_date,
     invalid_mask,
     parse_fields,
-    typed_fields,
+    partitions_for,
 )
 from ledgerline.schemas import CLEAN_COLUMNS, PARSED_COLUMNS
 from ledgerline.session import shared_work_root
 
 
+def _sale() -> Column:
+    """The parsed fields of a landed row as one value; rows that cleaning would reject have one too.
+
+    Quantity and price are given as text, the same for equal numbers. Spark rewrites numbers when it joins on
+    them, and would then shuffle sales again that are already in the right partition.
+    """
+    text = {c: (parse_decimal(c) + F.lit(0.0)).cast("string").alias(c) for c in ("quantity", "price_per_unit")}  # -0 + 0 = 0
+    others = [null_if_missing(c).alias(c) for c in ("product_id", "channel", "store_id", "note")]
+    return F.struct(parse_timestamp("timestamp").alias("timestamp"), *others, *text.values())
+
+
 def _file_sales(sale_rows: DataFrame) -> DataFrame:
-    """The distinct sales of each file, as parsed; rows that cleaning would reject count too."""
-    return sale_rows.select("file_name", F.struct(*typed_fields()).alias("sale")).distinct()
+    """The sale of each landed row with its file."""
+    return sale_rows.select("file_name", _sale().alias("sale"))
 
 
 def resent_files(delivery: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -32,7 +43,10 @@ def resent_files(delivery: DataFrame, earlier: DataFrame) -> DataFrame:
     holds any), shared (how many that file holds) and resent (more than half). Line order, repeated lines
     and the way a number is written make no difference.
     """
-    new, old = _file_sales(delivery), _file_sales(earlier).withColumnRenamed("file_name", "earlier_file")
+    count = partitions_for(delivery.sparkSession, delivery.count() + earlier.count())
+    # Equal sales of both sides meet in one partition, so that this is the only shuffle of all rows.
+    new, old = (_file_sales(rows).repartition(count, "sale").distinct() for rows in (delivery, earlier))
+    old = old.withColumnRenamed("file_name", "earlier_file")
     sales = new.groupBy("file_name").agg(F.count(F.lit(1)).alias("sales"))
     shared = new.join(old, "sale").groupBy("file_name", "earlier_file").agg(F.count(F.lit(1)).alias("shared"))
     most = shared.groupBy("file_name").agg(F.min(F.struct((-F.col("shared")).alias("less"), "earlier_file")).alias("_most"))
@@ -48,9 +62,9 @@ def resent_files(delivery: DataFrame, earlier: DataFrame) -> DataFrame:
 def without_resent_sales(delivery: DataFrame, earlier: DataFrame, resent: DataFrame) -> DataFrame:
     """The delivered rows, less those of a resent file whose sale its earlier file holds."""
     again = resent.where("resent").select("file_name", "earlier_file")
-    rows = delivery.withColumn("_sale", F.struct(*typed_fields())).join(again, "file_name", "left")
+    rows = delivery.withColumn("_sale", _sale()).join(again, "file_name", "left")
     repeated = earlier.join(again.select(F.col("earlier_file").alias("file_name")), "file_name", "left_semi")
-    held = _file_sales(repeated).select(F.col("file_name").alias("earlier_file"), F.col("sale").alias("_sale"))
+    held = _file_sales(repeated).distinct().select(F.col("file_name").alias("earlier_file"), F.col("sale").alias("_sale"))
     return rows.join(held, ["earlier_file", "_sale"], "left_anti").select(*delivery.columns)
 
 

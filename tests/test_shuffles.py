@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning
 from ledgerline.operators.cleaning import CleanRun, batch_from_sale_rows
+from ledgerline.operators.deliveries import resent_files
 from ledgerline.streaming.pipelines import DISK_STATE
 
 LANDED = "file_name string, line_no long, timestamp string, product_id string, channel string, quantity string, price_per_unit string, store_id string, note string"
@@ -43,5 +44,19 @@ def test_more_rows_make_more_partitions_not_larger_ones(spark, monkeypatch):
     assert sum(sizes) == 5000 and max(sizes) < 200
 
 
+def test_sales_of_deliveries_meet_after_one_shuffle(spark):
+    earlier = landed(spark).withColumn("file_name", F.concat("file_name", F.lit(".old")))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = resent_files(landed(spark), earlier)
+        shuffles = [s for s in plan(found) if "Exchange" in s]
+        assert [tuple(r) for r in found.collect()] == [("a.csv", 2, "a.csv.old", 2, True)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The delivery is read for its number of sales and for the join; the other three shuffle figures per file.
+    assert sorted(shuffles) == 3 * ["Exchange hashpartitioning(file_name"] + 3 * ["Exchange hashpartitioning(sale"]
+
+
 def test_stored_sales_are_not_counted():
     assert DISK_STATE["spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"] == "false"
