@@ -19,9 +19,12 @@ SKETCH_K = 2048
 
 
 def with_landing_day(valid: DataFrame, landed: DataFrame) -> DataFrame:
-    """Valid sales with the UTC day on which their file landed last; `landed` has file_name and file_modified."""
+    """Valid sales with the UTC day on which their file landed last; `landed` has file_name and file_modified.
+
+    Each task holds the days of its files in memory and lets the sales pass, so it need not sort them.
+    """
     days = landed.groupBy(F.col("file_name").alias("source_file")).agg(utc_day(F.max("file_modified")).alias("landing_day"))
-    return valid.join(days, "source_file")
+    return valid.join(days.hint("shuffle_hash"), "source_file")
 
 
 def landing_summaries(valid: DataFrame) -> DataFrame:

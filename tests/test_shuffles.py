@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from ledgerline.operators import cleaning
 from ledgerline.operators.cleaning import CleanRun, batch_from_sale_rows
 from ledgerline.operators.deliveries import resent_files
+from ledgerline.operators.fences import with_landing_day
 from ledgerline.streaming.pipelines import DISK_STATE
 
 LANDED = "file_name string, line_no long, timestamp string, product_id string, channel string, quantity string, price_per_unit string, store_id string, note string"
 
 
-def plan(df) -> list[str]:
-    """The aggregates and shuffles of the plan, the last step first."""
+def plan(df, steps: str = r"(\w*Aggregate|Exchange hashpartitioning\(\w+)") -> list[str]:
+    """The steps of the plan that match, by default aggregates and shuffles, the last one first."""
     with contextlib.redirect_stdout(io.StringIO()) as out:
         df.explain()
-    return re.findall(r"(\w*Aggregate|Exchange hashpartitioning\(\w+)", out.getvalue())
+    return re.findall(steps, out.getvalue())
 
 
 def landed(spark):
@@ -58,5 +59,12 @@ def test_sales_of_deliveries_meet_after_one_shuffle(spark):
     assert sorted(shuffles) == 3 * ["Exchange hashpartitioning(file_name"] + 3 * ["Exchange hashpartitioning(sale"]
 
 
+def test_sales_are_not_sorted_to_find_their_landing_day(spark):
+    sales = landed(spark).withColumn("file_modified", F.timestamp_seconds(F.col("line_no") * 86_400))
+    dated = with_landing_day(batch_from_sale_rows(sales), sales)
+    assert plan(dated, r"\b(Sort|\w+Join)\b") == ["ShuffledHashJoin"]
+    assert {str(r.landing_day) for r in dated.collect()} == {"1970-01-04"} and dated.count() == 4
+
+
 def test_stored_sales_are_not_counted():
     assert DISK_STATE["spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"] == "false"
